@@ -35,3 +35,16 @@ def rejected_lines(lines: DataFrame, finished_only: bool = True) -> DataFrame:
     """Lines that do not decode as one JSON object, with the reason."""
     rows = archive_rows(lines, finished_only).where(~F.col("decodable"))
     return rows.select("file_path", "line_no", "line", reject_reason(F.col("line")).alias("reason"))
+
+
+def staging_and_rejects(lines: DataFrame, finished_only: bool = True) -> DataFrame:
+    """Staged transactions and rejected lines in one frame, told apart by `output`
+    ('staging' or 'rejects'), so one pass can write both."""
+    rows = with_event_parts(with_event_time(archive_rows(lines, finished_only)))
+    ok = F.col("decodable")
+    return rows.select(
+        *STAGING_COLUMNS,
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(~ok, reject_reason(F.col("line"))).alias("reason"),
+        F.when(ok, F.lit("staging")).otherwise(F.lit("rejects")).alias("output"),
+    )

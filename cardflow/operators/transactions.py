@@ -60,14 +60,20 @@ def with_record_id(df: DataFrame) -> DataFrame:
     )
 
 
+def enrich_decoded(decoded: DataFrame) -> DataFrame:
+    """Typed transactions from already decoded messages: the decodable ones, with key,
+    event time, calendar parts and status."""
+    kept = decoded.where(F.col("decodable"))
+    enriched = with_status(with_event_parts(with_event_time(kept)))
+    return with_record_id(enriched).drop("decodable")
+
+
 def transactions(messages: DataFrame) -> DataFrame:
     """Decodable messages as typed transactions with key, event time, parts and status.
 
     Keeps the message columns, so callers can order, deduplicate or window by them.
     """
-    decoded = decode_messages(messages).where(F.col("decodable"))
-    enriched = with_status(with_event_parts(with_event_time(decoded)))
-    return with_record_id(enriched).drop("decodable")
+    return enrich_decoded(decode_messages(messages))
 
 
 def detail_rows(txns: DataFrame, keep_order: bool = False) -> DataFrame:

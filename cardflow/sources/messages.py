@@ -28,21 +28,21 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())
 
 
-def _files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def stream_messages(
     spark: SparkSession,
-    path: str,
+    folder: str,
+    file_glob: str | None = None,
     topics: list[str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a folder of captured message files, oldest first, optionally by topic."""
-    stream = _files_stream(spark, path, max_files_per_trigger)
+    """Stream the captured message files of a folder (those matching file_glob), oldest
+    first, optionally keeping only some topics; new files are picked up as they land."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(folder)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(topics))
     return stream
