@@ -64,27 +64,51 @@ def _amount(text: Column) -> Column:
     return F.when(numeric, text.try_cast(AMOUNT_TYPE))
 
 
-def decode_payload(value: Column) -> Column:
-    """Decode a payload column into a struct of `decodable` plus the eight wire fields.
+def parse_payload(value: Column) -> Column:
+    """Spark's JSON reading of a payload: the wire fields as text plus the corrupt-record column."""
+    return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
-    Keys match exactly (case-sensitive), unknown keys are ignored, a missing key
-    or JSON null gives null, and text values are kept exactly as sent. When the
-    payload is not one JSON object, `decodable` is false and every field is null.
+
+def _count_char(text: Column, char: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+
+
+def is_single_object(value: Column, parsed: Column) -> Column:
+    """True when the payload text is exactly one JSON object.
+
+    `parsed` is `parse_payload(value)`. Most payloads hold a single '{' and a
+    single '}', and then a parsed object that ends the text is the whole text;
+    only the others pay for the full check of what follows the object.
     """
-    parsed = F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
     trimmed = F.regexp_replace(value, _JSON_WS_EDGES, "")
-    decodable = (
-        value.isNotNull()
-        & parsed.isNotNull()
-        & parsed.getField(_CORRUPT).isNull()
-        & F.coalesce(_single_json_group(trimmed, "{", "}"), F.lit(False))
-    )
+    parsed_ok = value.isNotNull() & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
+    simple = (_count_char(value, "{") == 1) & (_count_char(value, "}") == 1)
+    shape = trimmed.startswith("{") & trimmed.endswith("}")
+    return parsed_ok & shape & (simple | F.coalesce(_single_json_group(trimmed, "{", "}"), F.lit(False)))
+
+
+def payload_fields(parsed: Column, decodable: Column) -> list[Column]:
+    """The eight wire fields from a parsed payload, all null when it is not decodable."""
     fields = []
     for key, name in WIRE_FIELDS:
         raw = parsed.getField(key)
         typed = _amount(raw) if name == "amount" else raw
         fields.append(F.when(decodable, typed).alias(name))
-    return F.struct(decodable.alias("decodable"), *fields)
+    return fields
+
+
+def decode_payload(value: Column) -> Column:
+    """Decode a payload column into a struct of `decodable` plus the eight wire fields.
+
+    Keys match exactly (case-sensitive), unknown keys are ignored, a missing key
+    or JSON null gives null, and text values are kept exactly as sent. When the
+    payload is not one JSON object, `decodable` is false and every field is null.
+    For whole tables, `cardflow.operators.transactions.decode_messages` parses
+    each payload once and is the faster form.
+    """
+    parsed = parse_payload(value)
+    decodable = is_single_object(value, parsed)
+    return F.struct(decodable.alias("decodable"), *payload_fields(parsed, decodable))
 
 
 _JSON_SCALAR = (

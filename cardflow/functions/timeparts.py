@@ -18,14 +18,18 @@ WIRE_DATE_PATTERN = (
 
 
 def parse_event_time(text: Column) -> Column:
-    """Parse wire date text into a UTC timestamp; anything not a real date and time gives null."""
+    """Parse wire date text into a UTC timestamp; anything not a real date and time gives null.
+
+    One pattern match validates the text, one split takes its fields apart.
+    """
     trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    fields = F.split(trimmed, r"[-T :.]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(trimmed, WIRE_DATE_PATTERN, i).try_cast("int")
+        return F.get(fields, i).try_cast("int")
 
-    year, month, day, hour, minute, second = (part(i) for i in range(1, 7))
-    fraction = F.regexp_extract(trimmed, WIRE_DATE_PATTERN, 7)
+    year, month, day, hour, minute, second = (part(i) for i in range(6))
+    fraction = F.coalesce(F.get(fields, 6), F.lit(""))
     micros = F.rpad(fraction, 6, "0").try_cast("long")
     minute_start = F.try_make_timestamp(
         year, month, day, hour, minute, F.lit(0).cast("decimal(8,6)"), F.lit("UTC")

@@ -12,29 +12,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.keys import record_id
-from cardflow.functions.payload import decode_payload
+from cardflow.functions.payload import is_single_object, parse_payload, payload_fields
 from cardflow.functions.status import classify_status
 from cardflow.functions.timeparts import event_time_parts, parse_event_time
-from cardflow.schemas import DETAIL_COLUMNS, MESSAGE_KEY, TRANSACTION_FIELDS
+from cardflow.schemas import DETAIL_COLUMNS
 
 # Among messages for one id the greatest (timestamp, topic, partition, offset) wins.
 LATEST_ORDER = ["timestamp", "topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): repeated captures are identical copies.
+    """One row per (topic, partition, offset).
 
-    One shuffle keyed by message position; no position can be hot, since only
-    copies of one message share it.
+    Rows sharing a message position are identical captures of one message, so
+    dropping repeated rows keeps exactly one per position. That is a hash
+    aggregation on the whole row (no sort), one shuffle by the row's hash; no
+    key can be hot, since only copies of one message share it.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.distinct()
 
 
 def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add `decodable` and the eight decoded wire fields to every message."""
-    decoded = decode_payload(F.col(value_col))
-    return messages.select("*", decoded.alias("_p")).select(
-        *[c for c in messages.columns], "_p.decodable", *[f"_p.{f}" for f in TRANSACTION_FIELDS]
+    """Add `decodable` and the eight decoded wire fields to every message.
+
+    The payload is parsed once into its own column, and the fields are read
+    from that column, so each payload is parsed a single time.
+    """
+    parsed = messages.select("*", parse_payload(F.col(value_col)).alias("_parsed"))
+    decodable = is_single_object(F.col(value_col), F.col("_parsed"))
+    flagged = parsed.select("*", decodable.alias("decodable"))
+    return flagged.select(
+        *messages.columns, "decodable", *payload_fields(F.col("_parsed"), F.col("decodable"))
     )
 
 
