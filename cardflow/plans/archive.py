@@ -78,6 +78,13 @@ def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/{REJECTS}").select("file_path", "line_no", "line", "reason")
 
 
+def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the finished archive and return the lines it quarantined, with the reason."""
+    out = run_dir(spark, "staging-rejects")
+    stage_archive(archive_lines(spark, tables_dir), out)
+    return read_rejects(spark, out)
+
+
 def archive_to_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert the finished archive into the staging table; undecodable lines go to rejects."""
     out = run_dir(spark, "staging")

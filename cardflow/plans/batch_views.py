@@ -65,6 +65,11 @@ def monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bucketed_rollup(_staged(spark, tables_dir), "M")
 
 
+def yearly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per calendar year and dimension value, the coarsest bucket grain."""
+    return bucketed_rollup(_staged(spark, tables_dir), "Y")
+
+
 def _run_stamp(run_time: str) -> dict[str, F.Column]:
     t = dt.datetime.strptime(run_time, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
     return {

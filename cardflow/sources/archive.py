@@ -105,10 +105,10 @@ def read_archive_tree(spark: SparkSession, root: str, path_glob: str | None = No
     """
     if not _path_exists(spark, root):
         return spark.createDataFrame([], ARCHIVE_LINE_SCHEMA)
-    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(root).select(
+    files = reader.text(root, wholetext=True).select(
         F.col("_metadata.file_path").alias("abs_path"), F.col("value").alias("text")
     )
     prefix = root.rstrip("/") + "/"
