@@ -12,6 +12,8 @@ remaining brackets must form one group that closes at the last character.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +30,7 @@ _PARSE_SCHEMA = T.StructType(
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 # JSON white space (RFC 8259 section 2).
-_JSON_WS_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
+JSON_WHITESPACE = " \t\n\r"
 # One JSON string literal, escapes included; possessive so long strings never backtrack.
 _STRING_LITERAL = r'"(?:[^"\\]|\\.)*+"'
 # A plain decimal number as text, or a number as the JSON reader renders a double.
@@ -69,29 +71,45 @@ def parse_payload(value: Column) -> Column:
     return F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
-def _count_char(text: Column, char: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))
+def _occurs_once(text: Column, char: str) -> Column:
+    """True when char occurs exactly once in text (no copy of the text is made)."""
+    first = F.instr(text, char)
+    return (first > 0) & (F.call_function("locate", F.lit(char), text, first + 1) == 0)
 
 
-def is_single_object(value: Column, parsed: Column) -> Column:
-    """True when the payload text is exactly one JSON object.
+def is_object_text(value: Column) -> Column:
+    """True when the text, trimmed of JSON white space, starts an object that closes at its end.
 
-    `parsed` is `parse_payload(value)`. Most payloads hold a single '{' and a
-    single '}', and then a parsed object that ends the text is the whole text;
-    only the others pay for the full check of what follows the object.
+    Together with a clean JSON parse this means the text is exactly one JSON
+    object. Most payloads hold a single '{' and a single '}', and then the
+    object that starts the text ends it; only the others pay for the full check
+    of what follows the object.
     """
-    trimmed = F.regexp_replace(value, _JSON_WS_EDGES, "")
-    parsed_ok = value.isNotNull() & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
-    simple = (_count_char(value, "{") == 1) & (_count_char(value, "}") == 1)
+    trimmed = F.trim(value, F.lit(JSON_WHITESPACE))
+    simple = _occurs_once(value, "{") & _occurs_once(value, "}")
     shape = trimmed.startswith("{") & trimmed.endswith("}")
-    return parsed_ok & shape & (simple | F.coalesce(_single_json_group(trimmed, "{", "}"), F.lit(False)))
+    # The full check sits in the last branch so that it runs only for the rows
+    # that reach it (shared parts of an OR would be computed for every row).
+    return (
+        F.when(~shape, F.lit(False))
+        .when(simple, F.lit(True))
+        .otherwise(F.coalesce(_single_json_group(trimmed, "{", "}"), F.lit(False)))
+    )
+
 
+def is_decodable(value: Column, parsed: Column, object_text: Column) -> Column:
+    """A payload decodes when it parses cleanly and its text is exactly one object."""
+    return value.isNotNull() & parsed.isNotNull() & parsed.getField(_CORRUPT).isNull() & object_text
 
-def payload_fields(parsed: Column, decodable: Column) -> list[Column]:
-    """The eight wire fields from a parsed payload, all null when it is not decodable."""
+
+def payload_fields(field: Callable[[str], Column], decodable: Column) -> list[Column]:
+    """The eight wire fields, all null when the payload is not decodable.
+
+    `field(key)` gives the parsed text of a wire key.
+    """
     fields = []
     for key, name in WIRE_FIELDS:
-        raw = parsed.getField(key)
+        raw = field(key)
         typed = _amount(raw) if name == "amount" else raw
         fields.append(F.when(decodable, typed).alias(name))
     return fields
@@ -107,9 +125,12 @@ def decode_payload(value: Column) -> Column:
     each payload once and is the faster form.
     """
     parsed = parse_payload(value)
-    decodable = is_single_object(value, parsed)
-    return F.struct(decodable.alias("decodable"), *payload_fields(parsed, decodable))
+    decodable = is_decodable(value, parsed, is_object_text(value))
+    return F.struct(decodable.alias("decodable"), *payload_fields(parsed.getField, decodable))
+
 
+# White space as Java regular expressions define \\s.
+WHITESPACE = " \t\n\x0b\f\r"
 
 _JSON_SCALAR = (
     r'^(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|"(?:[^"\\]|\\.)*+")$'
@@ -121,12 +142,12 @@ def reject_reason(value: Column) -> Column:
 
     Only meaningful for payloads that `decode_payload` marks not decodable.
     """
-    trimmed = F.regexp_replace(value, _JSON_WS_EDGES, "")
+    trimmed = F.trim(value, F.lit(JSON_WHITESPACE))
     is_array = trimmed.startswith("[") & F.try_parse_json(trimmed).isNotNull() & F.coalesce(
         _single_json_group(trimmed, "[", "]"), F.lit(False)
     )
     return (
-        F.when(value.isNull() | (F.regexp_replace(value, r"^\s+|\s+$", "") == ""), F.lit("missing"))
+        F.when(value.isNull() | (F.trim(value, F.lit(WHITESPACE)) == ""), F.lit("missing"))
         .when(trimmed.rlike(_JSON_SCALAR) | is_array, F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )

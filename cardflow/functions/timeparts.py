@@ -22,7 +22,7 @@ def parse_event_time(text: Column) -> Column:
 
     One pattern match validates the text, one split takes its fields apart.
     """
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
+    trimmed = F.trim(text, F.lit(" \t\n\x0b\f\r"))
     fields = F.split(trimmed, r"[-T :.]")
 
     def part(i: int) -> Column:

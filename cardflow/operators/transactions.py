@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions.keys import record_id
-from cardflow.functions.payload import is_single_object, parse_payload, payload_fields
+from cardflow.functions.payload import is_decodable, is_object_text, parse_payload, payload_fields
 from cardflow.functions.status import classify_status
 from cardflow.functions.timeparts import event_time_parts, parse_event_time
 from cardflow.schemas import DETAIL_COLUMNS
@@ -32,23 +32,40 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add costly columns, each computed once per row, before any filter on them.
+
+    Catalyst pushes a filter below the projection that defines the columns it
+    tests and repeats their expressions there, which would compute them twice
+    and, below a repartition, in the wrong stage. Columns produced by a
+    generator stay above it: the filter can only run after them.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
 def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add `decodable` and the eight decoded wire fields to every message.
 
-    The payload is parsed once into its own column, and the fields are read
-    from that column, so each payload is parsed a single time.
+    Each payload is parsed once, into columns named by the wire keys, and the
+    typed fields are read from those columns.
     """
-    parsed = messages.select("*", parse_payload(F.col(value_col)).alias("_parsed"))
-    decodable = is_single_object(F.col(value_col), F.col("_parsed"))
+    value = F.col(value_col)
+    parsed = with_computed(
+        messages, {"_parsed": parse_payload(value), "_object_text": is_object_text(value)}
+    )
+    decodable = is_decodable(value, F.col("_parsed"), F.col("_object_text"))
     flagged = parsed.select("*", decodable.alias("decodable"))
     return flagged.select(
-        *messages.columns, "decodable", *payload_fields(F.col("_parsed"), F.col("decodable"))
+        *messages.columns,
+        "decodable",
+        *payload_fields(F.col("_parsed").getField, F.col("decodable")),
     )
 
 
 def with_event_time(df: DataFrame, text_col: str = "transaction_date") -> DataFrame:
-    """Add event_time parsed from the wire date text."""
-    return df.withColumn("event_time", parse_event_time(F.col(text_col)))
+    """Add event_time parsed from the wire date text (once per row, whatever filters follow)."""
+    return with_computed(df, {"event_time": parse_event_time(F.col(text_col))})
 
 
 def with_event_parts(df: DataFrame, ts_col: str = "event_time") -> DataFrame:

@@ -45,7 +45,7 @@ def is_finished(file_path: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Empty or white space only."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "") == F.lit("")
+    return F.trim(line, F.lit(" \t\n\x0b\f\r")) == F.lit("")
 
 
 def select_archive_files(
