@@ -1,0 +1,20 @@
+"""Partition counts for CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an under-partitioned input at least one partition per core.
+
+    Parquet splits only at row-group boundaries, so a table written as a few
+    large row groups scans in a few tasks, and a micro-batch from a file source
+    holds as many partitions as files; every per-row step before the first
+    shuffle (payload decoding above all) would run in those tasks alone. A
+    large input already has many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -9,25 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardflow.operators.partitioning import spread
 from cardflow.session import use_utc
 from cardflow.sources.archive import read_archive_lines
 from cardflow.sources.messages import read_messages
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an under-partitioned input at least one partition per core.
-
-    Parquet splits only at row-group boundaries, so a table written as a few
-    large row groups scans in a few tasks, and every per-row step before the
-    first shuffle (payload decoding above all) would run in those tasks alone.
-    A large table already has many splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

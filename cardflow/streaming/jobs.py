@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.functions.payload import reject_reason
+from cardflow.operators.partitioning import spread
 from cardflow.operators.rollups import windowed_rollup
 from cardflow.operators.transactions import (
     LATEST_ORDER,
@@ -105,7 +106,7 @@ def start_detail_stream(
     details, rejects = detail_table(store_root), rejects_table(store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
+        decoded = decode_messages(spread(batch)).persist()
         try:
             bad = decoded.where(~F.col("decodable")).select(
                 *MESSAGE_KEY, "timestamp", "value", reject_reason(F.col("value")).alias("reason")
