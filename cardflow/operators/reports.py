@@ -75,37 +75,100 @@ def transaction_id_copies(txns: DataFrame) -> DataFrame:
     )
 
 
-def late_events(txns: DataFrame, delay_seconds: int = 600, bucket: str = "minute") -> DataFrame:
+_SCAN_SCHEMA = "k long, before long, range_start long, range_max long"
+
+
+def _scan_range(batches):
+    """Exclusive running maximum of v over one key range, in key order.
+
+    Emits, for every row, the greatest v of the rows before it in the range,
+    labelled with the range's first key, and one closing row per range (k
+    null) with the range's greatest v, so later ranges can be given what came
+    before them.
+    """
+    import numpy as np
+    import pandas as pd
+
+    running = None
+    start = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        k = pdf["k"].to_numpy(dtype="int64")
+        v = pdf["v"].to_numpy(dtype="int64")
+        if start is None:
+            start = int(k[0])
+        cum = np.maximum.accumulate(v)
+        if running is not None:
+            cum = np.maximum(cum, running)
+        before = pd.array(np.concatenate(([0 if running is None else running], cum[:-1])), dtype="Int64")
+        if running is None:
+            before[0] = pd.NA
+        running = int(cum[-1])
+        yield pd.DataFrame(
+            {"k": k, "before": before, "range_start": start, "range_max": pd.array([pd.NA] * len(k), dtype="Int64")}
+        )
+    if running is not None:
+        yield pd.DataFrame(
+            {
+                "k": pd.array([pd.NA], dtype="Int64"),
+                "before": pd.array([pd.NA], dtype="Int64"),
+                "range_start": [start],
+                "range_max": [running],
+            }
+        )
+
+
+def max_before(keyed: DataFrame, partitions: int) -> DataFrame:
+    """For each distinct key k: the greatest v over the rows with a smaller k.
+
+    A distributed prefix scan: the keys are range-partitioned (balanced by
+    sampling; keys are distinct, so no range can be hot), each range is
+    scanned in key order in a vectorised task, and each range then takes the
+    greatest v of all ranges before it from a table with one row per range.
+    The scan is checkpointed to the shared checkpoint folder, so its two uses
+    read one result instead of running it twice.
+    """
+    per_key = keyed.groupBy("k").agg(F.max("v").alias("v"))
+    ranged = per_key.repartitionByRange(partitions, "k").sortWithinPartitions("k")
+    scanned = ranged.mapInPandas(_scan_range, _SCAN_SCHEMA).checkpoint()
+    ends = scanned.where(F.col("k").isNull()).select("range_start", "range_max")
+    carried = ends.select(
+        "range_start",
+        F.max("range_max")
+        .over(Window.orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("carry"),
+    )
+    rows = scanned.where(F.col("k").isNotNull()).join(F.broadcast(carried), "range_start", "left")
+    return rows.select("k", F.greatest("before", "carry").alias("before"))
+
+
+def late_events(txns: DataFrame, delay_seconds: int = 600, partitions: int | None = None) -> DataFrame:
     """Messages whose event time is behind the watermark at their arrival.
 
     The watermark for a message is the greatest event time among messages that
-    arrived strictly earlier, minus the delay. It is found in two levels, so no
-    single task ever holds the whole stream: per arrival bucket (a minute) the
-    greatest event time is computed and carried forward over the earlier buckets
-    (one small row per bucket), and within a bucket a running maximum over the
-    messages that arrived earlier completes it.
+    arrived strictly earlier, minus the delay: a prefix maximum over arrival
+    time, computed as a distributed scan (`max_before`) over the distinct
+    arrival times and joined back to the messages by arrival time. One
+    partition per range of arrival times; the one-row-per-range carry table is
+    what the ranges share, and it is broadcast because its size is the
+    partition count.
     """
+    spark = txns.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = txns.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "event_time",
-        F.date_trunc(bucket, "timestamp").alias("_bucket"),
-        F.unix_micros("timestamp").alias("_arrival"),
-    )
-    per_bucket = rows.groupBy("_bucket").agg(F.max("event_time").alias("_bucket_max"))
-    carried = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max")
-        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_bucket"),
+        F.unix_micros("timestamp").alias("k"),
+        F.unix_micros("event_time").alias("v"),
     )
-    within = Window.partitionBy("_bucket").orderBy("_arrival").rangeBetween(Window.unboundedPreceding, -1)
-    scored = rows.withColumn("_within", F.max("event_time").over(within)).join(carried, "_bucket")
-    high = F.greatest("_before_bucket", "_within")
-    watermark = F.timestamp_add("SECOND", F.lit(-delay_seconds), high)
-    out = scored.withColumn("watermark", watermark).where(F.col("event_time") < F.col("watermark"))
+    before = max_before(rows.select("k", "v"), n)
+    joined = rows.join(before, "k")
+    watermark = F.timestamp_micros(F.col("before") - F.lit(delay_seconds * 1_000_000))
+    out = joined.withColumn("watermark", watermark).where(F.col("event_time") < F.col("watermark"))
     return out.select(
         "topic",
         "partition",
