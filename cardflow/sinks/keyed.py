@@ -7,9 +7,11 @@ the row with the greatest ranking tuple, which by default is the version
 itself (last write wins); a table can rank by data columns instead, so the
 result does not depend on the order writes arrive in.
 
-Reading groups all versions by key, one shuffle with partial aggregation; a
-store with native upserts (set `format`) is the choice for long-lived streams
-whose versions pile up.
+Reading groups the versions by key, one shuffle with partial aggregation.
+`compact` folds everything up to a version into a `snapshot=<n>` folder; reads
+then start from the newest snapshot and add only the versions after it, so the
+read cost follows the data written since the last compaction, not the whole
+history. Earlier folders are left in place for their owner to expire.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "version"
+SNAPSHOT_PREFIX = "snapshot="
 
 
 class KeyedTable:
@@ -41,22 +44,84 @@ class KeyedTable:
         """Write one version; rows must hold at most one row per key."""
         rows.write.mode("overwrite").parquet(self.version_path(version))
 
-    def _all_versions(self, spark: SparkSession) -> DataFrame | None:
+    def _listing(self, spark: SparkSession) -> tuple[list[int], list[int]] | None:
+        """Version and snapshot numbers present below the table path."""
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
             return None
-        return spark.read.option("basePath", self.path).parquet(self.path)
+        versions, snapshots = [], []
+        for status in fs.listStatus(hpath):
+            folder = status.getPath()
+            name = folder.getName()
+            # A folder counts once its write has committed; one still being
+            # written (or left by a failed write, to be replayed) is skipped.
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+                continue
+            if name.startswith(f"{VERSION_COLUMN}="):
+                versions.append(int(name.split("=", 1)[1]))
+            elif name.startswith(SNAPSHOT_PREFIX):
+                snapshots.append(int(name.split("=", 1)[1]))
+        return versions, snapshots
+
+    def _current_rows(self, spark: SparkSession) -> DataFrame | None:
+        listing = self._listing(spark)
+        if listing is None:
+            return None
+        versions, snapshots = listing
+        base = max(snapshots) if snapshots else None
+        parts = []
+        if base is not None:
+            parts.append(
+                spark.read.parquet(f"{self.path}/{SNAPSHOT_PREFIX}{base}").withColumn(
+                    VERSION_COLUMN, F.lit(base)
+                )
+            )
+        newer = [v for v in versions if base is None or v > base]
+        if newer:
+            parts.append(
+                spark.read.option("basePath", self.path)
+                .parquet(*[self.version_path(v) for v in sorted(newer)])
+            )
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part.select(*rows.columns))
+        return rows
 
     def read(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame | None:
         """The current table: one row per key, the winning version of each."""
-        rows = self._all_versions(spark)
+        rows = self._current_rows(spark)
         if rows is None:
             return None
         cols = [c for c in (columns or rows.columns) if c != VERSION_COLUMN]
+        return self._resolve(rows, cols).select(*cols)
+
+    def _resolve(self, rows: DataFrame, cols: Sequence[str]) -> DataFrame:
         values = [c for c in cols if c not in self.key]
         order = F.struct(*[F.col(c) for c in [*self.rank, VERSION_COLUMN]])
         winner = F.max_by(F.struct(*[F.col(c) for c in values]), order)
         out = rows.groupBy(*self.key).agg(winner.alias("_w"))
-        return out.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in values]).select(*cols)
+        return out.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold the current table into a snapshot at the newest version; returns that version.
+
+        Rank columns are kept, so rows written later still compete with the
+        snapshot on the same terms. Rewriting the same snapshot replaces it.
+        """
+        listing = self._listing(spark)
+        rows = self._current_rows(spark)
+        if listing is None or rows is None:
+            return None
+        versions, snapshots = listing
+        top = max(versions + snapshots)
+        if snapshots and max(snapshots) == top:
+            return top
+        cols = [c for c in rows.columns if c != VERSION_COLUMN]
+        self._resolve(rows, cols).select(*cols).write.mode("overwrite").parquet(
+            f"{self.path}/{SNAPSHOT_PREFIX}{top}"
+        )
+        return top

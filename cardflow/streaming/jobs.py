@@ -91,17 +91,25 @@ def read_details(spark: SparkSession, store_root: str) -> DataFrame | None:
     return detail_table(store_root).read(spark, DETAIL_COLUMNS)
 
 
+def _maybe_compact(table: KeyedTable, batch: DataFrame, batch_id: int, every: int | None) -> None:
+    if every and (batch_id + 1) % every == 0:
+        table.compact(batch.sparkSession)
+
+
 def start_detail_stream(
     messages: DataFrame,
     store_root: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep the detail table current: decode, parse, classify and upsert by id.
 
     Undecodable messages go to a rejects table keyed by message position. The
     stream keeps no state: the upsert ranks versions of an id by message time
-    and position, so copies and replays collapse by themselves.
+    and position, so copies and replays collapse by themselves. With
+    compact_every, the detail table is folded into a snapshot every that many
+    micro-batches.
     """
     details, rejects = detail_table(store_root), rejects_table(store_root)
 
@@ -115,6 +123,7 @@ def start_detail_stream(
             txns = enrich_decoded(decoded)
             latest = latest_per_key(txns, ["id"], LATEST_ORDER, DETAIL_COLUMNS + LATEST_ORDER)
             details.write(latest, batch_id)
+            _maybe_compact(details, batch, batch_id, compact_every)
         finally:
             decoded.unpersist()
 
@@ -140,6 +149,7 @@ def start_rollup_stream(
     dims: Sequence[str] = DIMENSIONS,
     stacked: bool = True,
     dedup_delay: str = DEDUP_DELAY,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep windowed totals per dimension value current in a keyed rollup table.
 
@@ -158,6 +168,7 @@ def start_rollup_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
+        _maybe_compact(table, batch, batch_id, compact_every)
 
     writer = (
         rolled.writeStream.outputMode("update")

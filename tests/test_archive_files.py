@@ -68,3 +68,15 @@ def test_keyed_table_replay_and_rank(spark, scratch):
     assert got == {"a": "new", "b": "b1", "c": None}
     last_wins = KeyedTable(f"{scratch}/store", key=["k"])
     assert {r.k: r.v for r in last_wins.read(spark, ["k", "v"]).where(F.col("k") == "a").collect()} == {"a": "old"}
+
+
+def test_keyed_table_compaction_keeps_the_table(spark, scratch):
+    table = KeyedTable(f"{scratch}/store", key=["k"], rank=["t"])
+    table.write(spark.createDataFrame([("a", 2, "new"), ("b", 1, "b1")], "k string, t int, v string"), 0)
+    table.write(spark.createDataFrame([("a", 1, "old"), ("c", 1, None)], "k string, t int, v string"), 1)
+    before = sorted(table.read(spark, ["k", "t", "v"]).collect())
+    assert table.compact(spark) == 1
+    assert sorted(table.read(spark, ["k", "t", "v"]).collect()) == before
+    table.write(spark.createDataFrame([("b", 5, "b5"), ("a", 0, "older")], "k string, t int, v string"), 2)
+    got = {r.k: r.v for r in table.read(spark, ["k", "t", "v"]).collect()}
+    assert got == {"a": "new", "b": "b5", "c": None}

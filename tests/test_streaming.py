@@ -92,3 +92,12 @@ def test_archive_stream_keeps_every_payload(spark, scratch):
     )
     cols = ["topic", "ingest_day", "line"]
     assert multiset(spark_rows(got), cols) == multiset(spark_rows(expected), cols)
+
+
+def test_detail_stream_with_compaction(spark, scratch):
+    source, store, ckpt = f"{scratch}/source", f"{scratch}/store", f"{scratch}/ckpt"
+    for _ in land_in_two_slices(spark, source):
+        run(start_detail_stream(stream_messages(spark, source), store, ckpt, BOUNDED, compact_every=1))
+    got = read_details(spark, store)
+    expected = transaction_details(messages(spark))
+    assert multiset(spark_rows(got), expected.columns) == multiset(spark_rows(expected), expected.columns)
