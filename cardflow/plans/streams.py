@@ -122,6 +122,12 @@ def arrival_time_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def arrival_rollup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute arrival-time totals for card type, merchant and country in one keyed table:
+    the legacy speed layer's grouping, by when messages arrived rather than when they happened."""
+    return _rollups(spark, tables_dir, "rollup-arrival-all", time_col="timestamp")
+
+
 def raw_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every payload archived unchanged as a text line in its topic / arrival-day folder."""
     base = run_dir(spark, "archive-stream")
