@@ -58,13 +58,19 @@ def select_archive_files(
 ) -> DataFrame:
     """Keep lines of files chosen by topic, day folder and finished state.
 
-    The conditions are plain column predicates, so over a partitioned archive
-    they prune folders, and over Parquet they push down to the scan.
+    Topic and day choices are also stated as path prefixes, which Spark pushes
+    down to a Parquet scan of the lines, so row groups of other folders are
+    skipped rather than read and filtered.
     """
     fp = F.col("file_path")
     cond = F.lit(True)
     if topic is not None:
         cond = cond & (path_segment(fp, 1) == F.lit(topic))
+        prefixes = [f"{topic}/{day}/" for day in days] if days is not None else [f"{topic}/"]
+        pushed = F.lit(False)
+        for prefix in prefixes:
+            pushed = pushed | fp.startswith(prefix)
+        cond = cond & pushed
     if days is not None:
         cond = cond & path_segment(fp, 2).isin(days)
     if before_day is not None:
