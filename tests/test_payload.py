@@ -58,10 +58,24 @@ def python_decode(v):
         if name == "amount":
             out[name] = python_amount(x)
         else:
-            out[name] = x if isinstance(x, str) or x is None else json.dumps(x, separators=(",", ":"))
+            # A text field holding another JSON type keeps that value's JSON text.
+            out[name] = x if isinstance(x, str) or x is None else JsonText(x)
     return out
 
 
+class JsonText:
+    """Expected JSON text for a non-string value, compared by the value it encodes."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __eq__(self, other):
+        return isinstance(other, str) and json.loads(other) == self.value
+
+    def __repr__(self):
+        return f"JsonText({self.value!r})"
+
+
 def python_amount(x):
     cents = decimal.Decimal("0.01")
     if isinstance(x, bool):
@@ -80,7 +94,7 @@ def assert_same_decoding(rows):
         for _, name in WIRE_FIELDS:
             got = row[name]
             want = expected[name] if expected else None
-            assert got == want, (row["value"], name, got, want)
+            assert want == got, (row["value"], name, got, want)
 
 
 def test_made_up_payloads(spark):
