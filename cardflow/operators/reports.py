@@ -32,25 +32,35 @@ def approval_rate_by_merchant(txns: DataFrame) -> DataFrame:
 
 
 def field_validation(messages: DataFrame) -> DataFrame:
-    """Payload problem counts per topic and arrival date over distinct messages."""
+    """Payload problem counts per topic and arrival date over distinct messages.
+
+    Each message is reduced to its key and one flag per problem before
+    repeated captures are dropped, so the dedup shuffle carries flags, not
+    payloads.
+    """
     rows = with_status(with_event_time(decode_messages(messages)))
     ok = F.col("decodable")
-
-    def among_decodable(cond):
-        return F.count_if(ok & cond)
-
-    return rows.groupBy("topic", F.to_date("timestamp").alias("arrival_date")).agg(
+    checks = {
+        "no_event_time": F.col("event_time").isNull(),
+        "bad_status": F.col("status").isNull(),
+        "no_amount": F.col("amount").isNull(),
+        "no_card_type": F.col("card_type").isNull(),
+        "no_merchant": F.col("merchant").isNull(),
+        "no_country": F.col("country").isNull(),
+        "no_transaction_id": F.col("transaction_id").isNull() | (F.col("transaction_id") == ""),
+    }
+    flags = rows.select(
+        "topic",
+        "partition",
+        "offset",
+        F.to_date("timestamp").alias("arrival_date"),
+        ok.alias("decodable"),
+        *[(ok & cond).alias(name) for name, cond in checks.items()],
+    ).distinct()
+    return flags.groupBy("topic", "arrival_date").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_if(~ok).alias("undecodable"),
-        among_decodable(F.col("event_time").isNull()).alias("no_event_time"),
-        among_decodable(F.col("status").isNull()).alias("bad_status"),
-        among_decodable(F.col("amount").isNull()).alias("no_amount"),
-        among_decodable(F.col("card_type").isNull()).alias("no_card_type"),
-        among_decodable(F.col("merchant").isNull()).alias("no_merchant"),
-        among_decodable(F.col("country").isNull()).alias("no_country"),
-        among_decodable(F.col("transaction_id").isNull() | (F.col("transaction_id") == "")).alias(
-            "no_transaction_id"
-        ),
+        F.count_if(~F.col("decodable")).alias("undecodable"),
+        *[F.count_if(F.col(name)).alias(name) for name in checks],
     )
 
 

@@ -15,7 +15,7 @@ from cardflow.functions.keys import record_id
 from cardflow.functions.payload import is_decodable, is_object_text, parse_payload, payload_fields
 from cardflow.functions.status import classify_status
 from cardflow.functions.timeparts import event_time_parts, parse_event_time
-from cardflow.schemas import DETAIL_COLUMNS
+from cardflow.schemas import DETAIL_COLUMNS, MESSAGE_KEY
 
 # Among messages for one id the greatest (timestamp, topic, partition, offset) wins.
 LATEST_ORDER = ["timestamp", "topic", "partition", "offset"]
@@ -101,6 +101,17 @@ def transactions(messages: DataFrame) -> DataFrame:
     return enrich_decoded(decode_messages(messages))
 
 
+def distinct_transactions(messages: DataFrame, columns: list[str]) -> DataFrame:
+    """Typed transactions of the distinct decodable messages, with the message key and `columns`.
+
+    Repeated captures decode to identical rows, so the rows are narrowed to
+    the columns the caller needs before the dedup shuffle: the payload text
+    never crosses the network, only the key and the chosen fields.
+    """
+    keep = [*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY]]
+    return transactions(messages).select(*keep).distinct()
+
+
 def detail_rows(txns: DataFrame, keep_order: bool = False) -> DataFrame:
     """The 15 detail columns; with keep_order, also the columns that rank versions of an id."""
     cols = DETAIL_COLUMNS + (LATEST_ORDER if keep_order else [])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.rollups import bucketed_rollup, hour_of_day_rollup, multi_dimension_rollup
 from cardflow.operators.staging import staged_transactions
-from cardflow.operators.transactions import distinct_messages, transactions
+from cardflow.operators.transactions import distinct_transactions
 from cardflow.plans.archive import read_staging, stage_archive
 from cardflow.plans.tables import archive_lines, messages
 from cardflow.schemas import DIMENSIONS, RUN_COLUMNS
@@ -157,7 +157,7 @@ def serving_view_merge(
     cols = ["event_time", *DIMENSIONS, "amount"]
     batch = _staged(spark, tables_dir).where(F.col("event_time") < cut).select(*cols)
     speed = (
-        transactions(distinct_messages(messages(spark, tables_dir)))
+        distinct_transactions(messages(spark, tables_dir), cols)
         .where(F.col("event_time") >= cut)
         .select(*cols)
     )
@@ -174,7 +174,7 @@ def batch_speed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     the null date is a group like any other.
     """
     batch = _staged(spark, tables_dir).select("event_time", "amount", F.lit(True).alias("is_batch"))
-    speed = transactions(distinct_messages(messages(spark, tables_dir))).select(
+    speed = distinct_transactions(messages(spark, tables_dir), ["event_time", "amount"]).select(
         "event_time", "amount", F.lit(False).alias("is_batch")
     )
     both = batch.unionByName(speed)

@@ -22,8 +22,8 @@ from cardflow.operators import reports
 from cardflow.operators.transactions import (
     decode_messages,
     distinct_messages,
+    distinct_transactions,
     transaction_details as build_details,
-    transactions,
 )
 from cardflow.plans.tables import messages
 from cardflow.schemas import TRANSACTION_FIELDS
@@ -31,9 +31,9 @@ from cardflow.session import run_dir
 from cardflow.sinks.files import publish_messages, write_table
 
 
-def _decodable(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed transactions of the distinct decodable messages."""
-    return transactions(distinct_messages(messages(spark, tables_dir)))
+def _decodable(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Typed transactions of the distinct decodable messages, narrowed to `columns`."""
+    return distinct_transactions(messages(spark, tables_dir), columns)
 
 
 def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,19 +49,17 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event time parsed from the date text of every decodable message."""
-    return _decodable(spark, tables_dir).select(
-        "topic", "partition", "offset", "transaction_date", "event_time"
-    )
+    return _decodable(spark, tables_dir, ["transaction_date", "event_time"])
 
 
 def classify_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """APPROVED / REJECTED label of every decodable message."""
-    return _decodable(spark, tables_dir).select("topic", "partition", "offset", "status_code", "status")
+    return _decodable(spark, tables_dir, ["status_code", "status"])
 
 
 def event_time_parts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year, month, day, hour (0-23) and minute of every decodable message's event time."""
-    txns = _decodable(spark, tables_dir)
+    txns = _decodable(spark, tables_dir, ["event_time"])
     parts = event_time_parts(F.col("event_time"))
     return txns.select(
         "topic", "partition", "offset", "event_time", *[c.alias(n) for n, c in parts.items()]
@@ -70,7 +68,7 @@ def event_time_parts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clock_parts_12h_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy stamp form of every event time: 12-hour clock hour and whole seconds."""
-    txns = _decodable(spark, tables_dir)
+    txns = _decodable(spark, tables_dir, ["event_time"])
     parts = clock_parts_12h(F.col("event_time"))
     return txns.select(
         "topic", "partition", "offset", "event_time", *[c.alias(n) for n, c in parts.items()]
@@ -79,7 +77,7 @@ def clock_parts_12h_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The arrival day of every distinct message and the archive folder it picks."""
-    msgs = distinct_messages(messages(spark, tables_dir))
+    msgs = messages(spark, tables_dir).select("topic", "partition", "offset", "timestamp").distinct()
     return msgs.select(
         "topic",
         "partition",
@@ -94,7 +92,7 @@ def arrival_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_id_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The detail key of every decodable message."""
-    txns = _decodable(spark, tables_dir)
+    txns = _decodable(spark, tables_dir, ["transaction_id"])
     return txns.select(
         "topic",
         "partition",
@@ -111,7 +109,7 @@ def transaction_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute, hour, day, month and year bucket of every event time."""
-    txns = _decodable(spark, tables_dir).where(F.col("event_time").isNotNull())
+    txns = _decodable(spark, tables_dir, ["event_time"]).where(F.col("event_time").isNotNull())
     buckets = F.array(*[bucket_column(F.col("event_time"), g) for g in BUCKET_GRAINS])
     return txns.select("topic", "partition", "offset", "event_time", F.inline(buckets)).select(
         "topic", "partition", "offset", "grain", "event_time", "bucket_start", "bucket_end"
@@ -120,41 +118,44 @@ def time_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct messages whose payload does not decode, with the reason; kept in their own table."""
-    decoded = decode_messages(distinct_messages(messages(spark, tables_dir)))
-    rejects = decoded.where(~F.col("decodable")).select(
-        "topic", "partition", "offset", "timestamp", "value", reject_reason(F.col("value")).alias("reason")
+    decoded = decode_messages(messages(spark, tables_dir))
+    rejects = (
+        decoded.where(~F.col("decodable"))
+        .select("topic", "partition", "offset", "timestamp", "value")
+        .distinct()
+        .withColumn("reason", reject_reason(F.col("value")))
     )
     return write_table(rejects, f"{run_dir(spark, 'payload-rejects')}/rejects")
 
 
 def transaction_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decodable messages re-published as wire JSON to the mirror topic (offline: message files)."""
-    txns = _decodable(spark, tables_dir)
+    txns = _decodable(spark, tables_dir, list(TRANSACTION_FIELDS))
     out = f"{run_dir(spark, 'publish')}/card-auth-mirror"
     return publish_messages(txns, "card-auth-mirror", path=out)
 
 
 def transaction_id_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages sharing a transaction id, resolved to the latest one, with copy counts."""
-    return reports.transaction_id_copies(_decodable(spark, tables_dir))
+    return reports.transaction_id_copies(_decodable(spark, tables_dir, ["transaction_id", "timestamp", "value"]))
 
 
 def daily_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and total per event day and approval status."""
-    return reports.daily_status_totals(_decodable(spark, tables_dir))
+    return reports.daily_status_totals(_decodable(spark, tables_dir, ["event_time", "status", "amount"]))
 
 
 def approval_rate_by_merchant(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval counts, approved amount and approval rate per merchant."""
-    return reports.approval_rate_by_merchant(_decodable(spark, tables_dir))
+    return reports.approval_rate_by_merchant(_decodable(spark, tables_dir, ["merchant", "status", "amount"]))
 
 
 def field_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload problems per topic and arrival day."""
-    return reports.field_validation(distinct_messages(messages(spark, tables_dir)))
+    return reports.field_validation(messages(spark, tables_dir))
 
 
 def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages arriving behind a ten-minute event-time watermark."""
-    txns = _decodable(spark, tables_dir).where(F.col("event_time").isNotNull())
+    txns = _decodable(spark, tables_dir, ["timestamp", "event_time"]).where(F.col("event_time").isNotNull())
     return reports.late_events(txns, delay_seconds=600)

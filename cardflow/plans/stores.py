@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.keys import message_position, uniform_draw
 from cardflow.functions.timeparts import format_wire_date_12h, format_wire_date_24h
 from cardflow.operators.details import merge_details, replay_conflicts
-from cardflow.operators.transactions import distinct_messages, transaction_details
+from cardflow.operators.transactions import transaction_details
 from cardflow.operators.weights import assign_labels
 from cardflow.plans.tables import detail_store, messages, weights
 from cardflow.schemas import DETAIL_COLUMNS
@@ -52,7 +52,7 @@ def detail_replay_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _weighted_assign(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    msgs = distinct_messages(messages(spark, tables_dir)).select("topic", "partition", "offset")
+    msgs = messages(spark, tables_dir).select("topic", "partition", "offset").distinct()
     drawn = msgs.withColumn(
         "u", uniform_draw(message_position(F.col("topic"), F.col("partition"), F.col("offset")))
     )
