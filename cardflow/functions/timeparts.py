@@ -96,8 +96,3 @@ def bucket_column(ts: Column, grain: str) -> Column:
         start.alias("bucket_start"),
         bucket_end(start, grain).alias("bucket_end"),
     )
-
-
-def hour_of(ts: Column) -> Column:
-    """Hour of day, 0-23."""
-    return F.hour(ts)

@@ -112,12 +112,6 @@ def distinct_transactions(messages: DataFrame, columns: list[str]) -> DataFrame:
     return transactions(messages).select(*keep).distinct()
 
 
-def detail_rows(txns: DataFrame, keep_order: bool = False) -> DataFrame:
-    """The 15 detail columns; with keep_order, also the columns that rank versions of an id."""
-    cols = DETAIL_COLUMNS + (LATEST_ORDER if keep_order else [])
-    return txns.select(*cols)
-
-
 def latest_per_key(df: DataFrame, key: list[str], order: list[str], keep: list[str]) -> DataFrame:
     """One row per key: the row with the greatest `order` tuple, with the `keep` columns.
 

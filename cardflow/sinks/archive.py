@@ -82,13 +82,11 @@ def swap_in_compacted(spark: SparkSession, root: str, compacted_root: str, repla
     _, fs = _fs(spark, root)
     jvm = spark.sparkContext._jvm
     base = compacted_root.rstrip("/")
-    moved = []
     for path in data_files(spark, compacted_root):
         rel = path[path.index(base.split(":")[-1]) + len(base.split(":")[-1]) :].lstrip("/")
         target = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{rel}")
         fs.mkdirs(target.getParent())
         if not fs.rename(jvm.org.apache.hadoop.fs.Path(path), target):
             raise RuntimeError(f"could not move compacted file {path}")
-        moved.append(target.toString())
     for path in replaced:
         fs.delete(jvm.org.apache.hadoop.fs.Path(path), False)

@@ -24,11 +24,6 @@ def write_table(
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Add new files to a Parquet folder without touching the files already there."""
-    df.write.mode("append").parquet(path)
-
-
 def wire_messages(txns: DataFrame, topic: str) -> DataFrame:
     """Transactions as keyless wire messages (topic, value) for the given topic."""
     value = encode_payload(
