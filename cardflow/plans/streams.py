@@ -20,7 +20,10 @@ from cardflow.streaming.jobs import (
     read_details,
     read_rollups,
     start_archive_stream,
+    read_delta_rollups,
+    read_fan_out_archive,
     start_detail_stream,
+    start_fan_out,
     start_rollup_stream,
     start_topic_capture,
 )
@@ -146,28 +149,17 @@ def topic_stream_read(
 
 
 def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Details, minute rollups and the raw archive fed from one topic definition.
+    """Details, minute rollups and the raw archive fed from one subscription.
 
-    Each output is its own query with its own checkpoint, so each one sees
-    every message and recovers on its own. Returns the row count each output
-    holds afterwards, next to the number of distinct messages it received.
+    One query reads the topic once and writes all three outputs from each
+    micro-batch. Returns the row count each output holds afterwards.
     """
     base = run_dir(spark, "fan-out")
-    source = message_stream(spark, tables_dir)
-    queries = [
-        start_detail_stream(source, f"{base}/details", f"{base}/checkpoints/details", BOUNDED),
-        start_rollup_stream(source, f"{base}/rollups", f"{base}/checkpoints/rollups", BOUNDED),
-        start_archive_stream(source, f"{base}/archive", f"{base}/checkpoints/archive", BOUNDED),
-    ]
-    for q in queries:
-        run_to_end(q)
-    details = read_details(spark, f"{base}/details")
-    rollups = read_rollups(spark, f"{base}/rollups", ["dimension", "dim_value", "window_start"], STACKED_ROLLUP_COLUMNS)
-    archive = read_archive_stream_output(spark, f"{base}/archive")
+    run_to_end(start_fan_out(message_stream(spark, tables_dir), f"{base}/store", f"{base}/checkpoint", BOUNDED))
     counts = [
-        details.select(F.lit("details").alias("output"), F.lit(1).alias("n")),
-        rollups.select(F.lit("minute_rollups").alias("output"), F.lit(1).alias("n")),
-        archive.select(F.lit("archive").alias("output"), F.lit(1).alias("n")),
+        read_details(spark, f"{base}/store").select(F.lit("details").alias("output")),
+        read_delta_rollups(spark, f"{base}/store").select(F.lit("minute_rollups").alias("output")),
+        read_fan_out_archive(spark, f"{base}/store").select(F.lit("archive").alias("output")),
     ]
     out = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    return out.groupBy("output").agg(F.count("n").alias("rows"))
+    return out.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))

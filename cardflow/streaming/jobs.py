@@ -239,3 +239,85 @@ def start_topic_capture(
         .option("path", out_path)
     )
     return trigger.apply(writer).start()
+
+
+def delta_rollup_table(store_root: str) -> KeyedTable:
+    """Minute rollups kept as per-batch deltas; the table is their sum per key."""
+    return KeyedTable(f"{store_root}/rollup_deltas", key=["dimension", "dim_value", "window_start"])
+
+
+def read_delta_rollups(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """Totals per (dimension, value, window): the sum of every batch's delta.
+
+    A replayed batch overwrote its own delta, so nothing is counted twice.
+    """
+    table = delta_rollup_table(store_root)
+    listing = table._listing(spark)
+    if listing is None or not listing[0]:
+        return None
+    deltas = spark.read.parquet(*[table.version_path(v) for v in sorted(listing[0])])
+    return deltas.groupBy("dimension", "dim_value", "window_start", "window_end").agg(
+        F.sum("total_count").alias("total_count"), F.sum("total_sum").alias("total_sum")
+    )
+
+
+def start_fan_out(
+    messages: DataFrame,
+    store_root: str,
+    checkpoint: str,
+    trigger: Trigger = Trigger(),
+    length: str = "1 minute",
+    dedup_delay: str = DEDUP_DELAY,
+) -> StreamingQuery:
+    """Feed the detail table, minute rollups and the raw archive from one subscription.
+
+    One query reads the topic once; each micro-batch of distinct messages is
+    decoded once and written three ways, each write keyed by the batch id so a
+    replayed batch rewrites only its own output:
+
+    - details and rejects: upserted by id, as `start_detail_stream` does;
+    - archive: every payload as a text line under
+      `archive/batch_id=<n>/topic=<t>/ingest_day=<yy-MM-dd>/`;
+    - rollups: the batch's own totals per window and dimension value, added to
+      the earlier batches' when read (`read_delta_rollups`), so late messages
+      count in their windows and no window state is kept at all.
+    """
+    details, rejects = detail_table(store_root), rejects_table(store_root)
+    deltas = delta_rollup_table(store_root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(spread(batch)).persist()
+        try:
+            bad = decoded.where(~F.col("decodable")).select(
+                *MESSAGE_KEY, "timestamp", "value", reject_reason(F.col("value")).alias("reason")
+            )
+            rejects.write(bad, batch_id)
+            txns = enrich_decoded(decoded)
+            details.write(latest_per_key(txns, ["id"], LATEST_ORDER, DETAIL_COLUMNS + LATEST_ORDER), batch_id)
+            deltas.write(windowed_rollup(txns, "event_time", length), batch_id)
+            lines = decoded.select(
+                F.coalesce(F.col("value"), F.lit("")).alias("value"),
+                "topic",
+                F.date_format("timestamp", "yy-MM-dd").alias("ingest_day"),
+            )
+            lines.write.mode("overwrite").option("lineSep", "\n").partitionBy("topic", "ingest_day").text(
+                f"{store_root}/archive/batch_id={batch_id}"
+            )
+        finally:
+            decoded.unpersist()
+
+    writer = (
+        distinct_stream(messages, dedup_delay)
+        .writeStream.foreachBatch(_each_nonempty_batch(handle))
+        .option("checkpointLocation", checkpoint)
+    )
+    return trigger.apply(writer).start()
+
+
+def read_fan_out_archive(spark: SparkSession, store_root: str) -> DataFrame:
+    """The fan-out's archive lines with their folder parts (committed batches only)."""
+    root = f"{store_root}/archive"
+    rows = spark.read.schema("value string, batch_id long, topic string, ingest_day string").option(
+        "lineSep", "\n"
+    ).option("basePath", root).text(root)
+    return rows.select("topic", "ingest_day", F.col("value").alias("line"))

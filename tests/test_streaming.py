@@ -101,3 +101,25 @@ def test_detail_stream_with_compaction(spark, scratch):
     got = read_details(spark, store)
     expected = transaction_details(messages(spark))
     assert multiset(spark_rows(got), expected.columns) == multiset(spark_rows(expected), expected.columns)
+
+
+def test_fan_out_outputs_equal_their_batch_forms(spark, scratch):
+    from cardflow.streaming.jobs import read_delta_rollups, read_fan_out_archive, start_fan_out
+
+    source, store, ckpt = f"{scratch}/source", f"{scratch}/store", f"{scratch}/ckpt"
+    for _ in land_in_two_slices(spark, source):
+        run(start_fan_out(stream_messages(spark, source), store, ckpt, BOUNDED))
+    details = read_details(spark, store)
+    expected = transaction_details(messages(spark))
+    assert multiset(spark_rows(details), expected.columns) == multiset(spark_rows(expected), expected.columns)
+    cols = ["dimension", "dim_value", "window_start", "window_end", "total_count", "total_sum"]
+    rollups = read_delta_rollups(spark, store).select(*cols)
+    batch = windowed_rollup(transactions(distinct_messages(messages(spark))), "event_time", "1 minute").select(*cols)
+    assert multiset(spark_rows(rollups), cols) == multiset(spark_rows(batch), cols)
+    lines = read_fan_out_archive(spark, store)
+    want = distinct_messages(messages(spark)).select(
+        "topic", F.date_format("timestamp", "yy-MM-dd").alias("ingest_day"), F.col("value").alias("line")
+    )
+    assert multiset(spark_rows(lines), ["topic", "ingest_day", "line"]) == multiset(
+        spark_rows(want), ["topic", "ingest_day", "line"]
+    )
