@@ -52,19 +52,23 @@ class KeyedTable:
         if not fs.exists(hpath):
             return None
         versions, snapshots = [], []
-        for status in fs.listStatus(hpath):
-            folder = status.getPath()
-            name = folder.getName()
-            # A folder counts once its write has committed; one still being
-            # written (or left by a failed write, to be replayed) is skipped.
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
-                continue
+        # A folder counts once its write has committed (Spark leaves _SUCCESS);
+        # one still being written, or left by a failed write to be replayed, is
+        # skipped. One glob finds every committed folder.
+        markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, "*/_SUCCESS")) or []
+        for status in markers:
+            name = status.getPath().getParent().getName()
             if name.startswith(f"{VERSION_COLUMN}="):
                 versions.append(int(name.split("=", 1)[1]))
             elif name.startswith(SNAPSHOT_PREFIX):
                 snapshots.append(int(name.split("=", 1)[1]))
         return versions, snapshots
 
+    def committed_versions(self, spark: SparkSession) -> list[int]:
+        """Numbers of the versions whose write has committed, oldest first."""
+        listing = self._listing(spark)
+        return sorted(listing[0]) if listing else []
+
     def _current_rows(self, spark: SparkSession) -> DataFrame | None:
         listing = self._listing(spark)
         if listing is None:

@@ -252,10 +252,10 @@ def read_delta_rollups(spark: SparkSession, store_root: str) -> DataFrame | None
     A replayed batch overwrote its own delta, so nothing is counted twice.
     """
     table = delta_rollup_table(store_root)
-    listing = table._listing(spark)
-    if listing is None or not listing[0]:
+    versions = table.committed_versions(spark)
+    if not versions:
         return None
-    deltas = spark.read.parquet(*[table.version_path(v) for v in sorted(listing[0])])
+    deltas = spark.read.parquet(*[table.version_path(v) for v in versions])
     return deltas.groupBy("dimension", "dim_value", "window_start", "window_end").agg(
         F.sum("total_count").alias("total_count"), F.sum("total_sum").alias("total_sum")
     )

@@ -80,3 +80,16 @@ def test_keyed_table_compaction_keeps_the_table(spark, scratch):
     table.write(spark.createDataFrame([("b", 5, "b5"), ("a", 0, "older")], "k string, t int, v string"), 2)
     got = {r.k: r.v for r in table.read(spark, ["k", "t", "v"]).collect()}
     assert got == {"a": "new", "b": "b5", "c": None}
+
+
+def test_keyed_table_skips_uncommitted_versions(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = KeyedTable(f"{scratch}/store", key=["k"])
+    table.write(spark.createDataFrame([("a", "kept")], "k string, v string"), 0)
+    # A version folder with data but no commit marker, as a write still in progress leaves it.
+    os.makedirs(f"{scratch}/store/version=1")
+    pq.write_table(pa.table({"k": ["a"], "v": ["in flight"]}), f"{scratch}/store/version=1/part-0.parquet")
+    assert table.committed_versions(spark) == [0]
+    assert {r.k: r.v for r in table.read(spark, ["k", "v"]).collect()} == {"a": "kept"}
