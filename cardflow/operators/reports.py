@@ -64,12 +64,12 @@ def field_validation(messages: DataFrame) -> DataFrame:
     )
 
 
-def transaction_id_copies(txns: DataFrame) -> DataFrame:
+def transaction_id_copies(txns: DataFrame, payload_col: str = "value") -> DataFrame:
     """Per non-empty transaction id: how many messages carry it, the latest one, and
     whether all of them carry the same payload text.
 
-    One keyed aggregation; min/max of the payload text decide sameness without
-    collecting the texts of an id.
+    One keyed aggregation; min/max of the payload (or of a digest of it, given
+    as payload_col) decide sameness without collecting the texts of an id.
     """
     with_id = txns.where(F.col("transaction_id").isNotNull() & (F.col("transaction_id") != ""))
     kept = F.max_by(
@@ -78,7 +78,7 @@ def transaction_id_copies(txns: DataFrame) -> DataFrame:
     grouped = with_id.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("copies"),
         kept.alias("k"),
-        (F.min("value") == F.max("value")).alias("same_payload"),
+        (F.min(payload_col) == F.max(payload_col)).alias("same_payload"),
     )
     return grouped.select(
         "transaction_id", "copies", "k.topic", "k.partition", "k.offset", "k.timestamp", "same_payload"

@@ -101,14 +101,15 @@ def transactions(messages: DataFrame) -> DataFrame:
     return enrich_decoded(decode_messages(messages))
 
 
-def distinct_transactions(messages: DataFrame, columns: list[str]) -> DataFrame:
-    """Typed transactions of the distinct decodable messages, with the message key and `columns`.
+def distinct_transactions(messages: DataFrame, columns: list[str | Column]) -> DataFrame:
+    """Typed transactions of the distinct decodable messages, with the message key and `columns`
+    (names, or expressions over the transaction columns).
 
     Repeated captures decode to identical rows, so the rows are narrowed to
     the columns the caller needs before the dedup shuffle: the payload text
     never crosses the network, only the key and the chosen fields.
     """
-    keep = [*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY]]
+    keep = [*MESSAGE_KEY, *[c for c in columns if not isinstance(c, str) or c not in MESSAGE_KEY]]
     return transactions(messages).select(*keep).distinct()
 
 

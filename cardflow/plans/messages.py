@@ -31,7 +31,7 @@ from cardflow.session import run_dir
 from cardflow.sinks.files import publish_messages, write_table
 
 
-def _decodable(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+def _decodable(spark: SparkSession, tables_dir: str, columns: list) -> DataFrame:
     """Typed transactions of the distinct decodable messages, narrowed to `columns`."""
     return distinct_transactions(messages(spark, tables_dir), columns)
 
@@ -137,7 +137,10 @@ def transaction_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_id_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages sharing a transaction id, resolved to the latest one, with copy counts."""
-    return reports.transaction_id_copies(_decodable(spark, tables_dir, ["transaction_id", "timestamp", "value"]))
+    # A SHA-256 digest stands in for the payload, so the shuffle carries 32 bytes per message.
+    digest = F.unhex(F.sha2(F.col("value"), 256)).alias("payload_digest")
+    txns = _decodable(spark, tables_dir, ["transaction_id", "timestamp", digest])
+    return reports.transaction_id_copies(txns, payload_col="payload_digest")
 
 
 def daily_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
