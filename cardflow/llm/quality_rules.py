@@ -17,12 +17,12 @@ STOP_WORDS = (
 
 #: Rule name, its measure over the columns of text_measures, lowest and highest value that passes.
 RULES: list[tuple[str, str, float | None, float | None]] = [
-    ("word_length", "word_chars / n_words", 2, 15),
-    ("symbols_per_word", "n_symbols / n_words", None, 0.1),
-    ("exclamations_per_word", "n_exclamations / n_words", None, 0.2),
+    ("word_length", "word_chars / greatest(n_words, 1)", 2, 15),
+    ("symbols_per_word", "n_symbols / greatest(n_words, 1)", None, 0.1),
+    ("exclamations_per_word", "n_exclamations / greatest(n_words, 1)", None, 0.2),
     ("stop_words", "n_stop_words - least(2, floor(n_words / 25))", 0, None),
     ("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", None, 0.5),
-    ("repeated_words", "n_repeat_words / n_words", None, 0.2),
+    ("repeated_words", "n_repeat_words / greatest(n_words, 1)", None, 0.2),
     ("length", "n_words", 10, None),
 ]
 
