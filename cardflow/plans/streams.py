@@ -19,9 +19,8 @@ from cardflow.streaming.jobs import (
     read_archive_stream_output,
     read_details,
     read_rollups,
+    read_topic_capture,
     start_archive_stream,
-    read_delta_rollups,
-    read_fan_out_archive,
     start_detail_stream,
     start_fan_out,
     start_rollup_stream,
@@ -30,12 +29,19 @@ from cardflow.streaming.jobs import (
 
 MESSAGE_FILES = "tx_messages.parquet"
 BOUNDED = Trigger(available_now=True)
+# Files of a message table that one micro-batch takes.
+FILES_PER_BATCH = 200
 
 STACKED_ROLLUP_COLUMNS = ["dimension", "dim_value", "window_start", "window_end", "total_count", "total_sum"]
 
 
 def message_stream(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
+    """The message table as a stream; it may be one file or a folder of files."""
     use_utc(spark)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{MESSAGE_FILES}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return stream_messages(spark, path.toString(), topics=topics, max_files_per_trigger=FILES_PER_BATCH)
     return stream_messages(spark, tables_dir, file_glob=MESSAGE_FILES, topics=topics)
 
 
@@ -145,7 +151,7 @@ def topic_stream_read(
     base = run_dir(spark, "topic-read")
     stream = message_stream(spark, tables_dir, topics=parse_topic_list(topics))
     run_to_end(start_topic_capture(stream, f"{base}/messages", f"{base}/checkpoint", BOUNDED))
-    return spark.read.parquet(f"{base}/messages")
+    return read_topic_capture(spark, f"{base}/messages")
 
 
 def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,8 +164,8 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(start_fan_out(message_stream(spark, tables_dir), f"{base}/store", f"{base}/checkpoint", BOUNDED))
     counts = [
         read_details(spark, f"{base}/store").select(F.lit("details").alias("output")),
-        read_delta_rollups(spark, f"{base}/store").select(F.lit("minute_rollups").alias("output")),
-        read_fan_out_archive(spark, f"{base}/store").select(F.lit("archive").alias("output")),
+        read_rollups(spark, f"{base}/store", ["dimension", "dim_value", "window_start"], STACKED_ROLLUP_COLUMNS).select(F.lit("minute_rollups").alias("output")),
+        read_archive_stream_output(spark, f"{base}/store").select(F.lit("archive").alias("output")),
     ]
     out = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return out.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))

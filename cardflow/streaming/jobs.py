@@ -6,12 +6,11 @@ from captured message files via `stream_messages` — and writes through a
 checkpoint, so a stopped job resumes at the first unprocessed message, and a
 replayed micro-batch rewrites only its own output.
 
-Repeated captures of one message (same topic, partition and offset) are
-dropped with Spark's streaming deduplication. Copies carry the same arrival
-timestamp, so the arrival time is part of the dedup key and its watermark
-(`dedup_delay`) bounds the dedup state; a message arriving later than the
-delay behind the newest arrival seen is treated as already processed. Kafka
-delivers each partition in arrival order, so only lag between partitions counts.
+Jobs that count or list messages drop repeated captures (same topic, partition
+and offset). Each micro-batch leaves out what earlier ones held, by a table of
+their message positions, and adds its own. Copies carry the same arrival time, so
+only positions from the batch's span of arrivals are read. However late a message
+arrives, it counts once; no state is kept in the stream itself.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardflow.functions.payload import reject_reason
-from cardflow.operators.partitioning import spread
 from cardflow.operators.rollups import windowed_rollup
 from cardflow.operators.transactions import (
     LATEST_ORDER,
@@ -33,13 +31,11 @@ from cardflow.operators.transactions import (
     latest_per_key,
     transactions,
 )
-from cardflow.schemas import DETAIL_COLUMNS, DIMENSIONS, MESSAGE_KEY
+from cardflow.schemas import DETAIL_COLUMNS, DIMENSIONS, MESSAGE_KEY, MESSAGE_SCHEMA
 from cardflow.sinks.keyed import KeyedTable
 
 # The speed layer's micro-batch interval.
 MICRO_BATCH_INTERVAL = "5 seconds"
-# Arrival-time watermark bounding the dedup state.
-DEDUP_DELAY = "1 hour"
 
 
 @dataclass
@@ -56,25 +52,44 @@ class Trigger:
         return writer.trigger(processingTime=self.interval)
 
 
-def distinct_stream(messages: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated captures of a message from a stream."""
-    return messages.withWatermark("timestamp", dedup_delay).dropDuplicates(
-        [*MESSAGE_KEY, "timestamp"]
-    )
+def _each_nonempty_batch(handle: Callable[[DataFrame, int], None]):
+    """foreachBatch body that skips empty batches."""
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            handle(batch, batch_id)
 
-def _each_nonempty_batch(handle: Callable[[DataFrame, int], None]):
-    """foreachBatch body that caches the batch once and skips empty batches."""
+    return run
+
+
+def _each_new_message(store_root: str, handle: Callable[[DataFrame, int], None]):
+    """foreachBatch body that hands on the messages no earlier batch held, each once.
+
+    A replayed batch ignores its own positions, so it hands on the same messages.
+    """
+    positions = KeyedTable(f"{store_root}/positions", key=MESSAGE_KEY)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        spark = batch.sparkSession
+        new = batch.dropDuplicates(MESSAGE_KEY)
+        earlier = [positions.version_path(v) for v in positions.committed_versions(spark) if v < batch_id]
+        if earlier:
+            first, last = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
+            known = spark.read.parquet(*earlier).where(F.col("timestamp").between(first, last))
+            new = new.join(known, [*MESSAGE_KEY, "timestamp"], "left_anti")
+        new = new.persist()
         try:
-            if not batch.isEmpty():
-                handle(batch, batch_id)
+            handle(new, batch_id)
+            positions.write(new.select(*MESSAGE_KEY, "timestamp"), batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
+
+    return _each_nonempty_batch(run)
 
-    return run
+
+def _no_transactions(spark: SparkSession) -> DataFrame:
+    """Typed transactions of no messages: what an output looks like before its first row."""
+    return transactions(spark.createDataFrame([], MESSAGE_SCHEMA))
 
 
 def detail_table(store_root: str) -> KeyedTable:
@@ -87,8 +102,9 @@ def rejects_table(store_root: str) -> KeyedTable:
     return KeyedTable(f"{store_root}/rejects", key=MESSAGE_KEY)
 
 
-def read_details(spark: SparkSession, store_root: str) -> DataFrame | None:
-    return detail_table(store_root).read(spark, DETAIL_COLUMNS)
+def read_details(spark: SparkSession, store_root: str) -> DataFrame:
+    details = detail_table(store_root).read(spark, DETAIL_COLUMNS)
+    return _no_transactions(spark).select(*DETAIL_COLUMNS) if details is None else details
 
 
 def _maybe_compact(table: KeyedTable, batch: DataFrame, batch_id: int, every: int | None) -> None:
@@ -114,7 +130,7 @@ def start_detail_stream(
     details, rejects = detail_table(store_root), rejects_table(store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(spread(batch)).persist()
+        decoded = decode_messages(batch).persist()
         try:
             bad = decoded.where(~F.col("decodable")).select(
                 *MESSAGE_KEY, "timestamp", "value", reject_reason(F.col("value")).alias("reason")
@@ -134,7 +150,7 @@ def start_detail_stream(
 
 
 def rollup_table(store_root: str, key: Sequence[str]) -> KeyedTable:
-    """Keyed rollup table; each micro-batch's updated totals replace the earlier ones."""
+    """Each micro-batch's own totals per key; the rollup is their sum."""
     return KeyedTable(f"{store_root}/rollups", key=key)
 
 
@@ -148,145 +164,101 @@ def start_rollup_stream(
     time_col: str = "event_time",
     dims: Sequence[str] = DIMENSIONS,
     stacked: bool = True,
-    dedup_delay: str = DEDUP_DELAY,
-    compact_every: int | None = None,
 ) -> StreamingQuery:
-    """Keep windowed totals per dimension value current in a keyed rollup table.
-
-    Windows are on event time by default; time_col='timestamp' windows by
-    arrival instead. The aggregation runs in update mode and keeps its state in
-    the checkpoint, so a late message updates its earlier window and each
-    micro-batch upserts only the windows it changed. Event-time state is kept
-    for every window (late messages always count); windows by arrival time are
-    closed by the dedup watermark.
+    """Keep windowed totals per dimension value current in a rollup table.
+
+    Windows are on event time by default; time_col='timestamp' windows by arrival
+    instead. Each micro-batch writes the totals of its new messages, which readers
+    add to the others', so late messages count in their windows.
     """
-    distinct = distinct_stream(messages, dedup_delay)
-    txns = transactions(distinct)
-    rolled = windowed_rollup(txns, time_col, length, slide, dims, stacked)
     key = ["dimension", "dim_value", "window_start"] if stacked else [*dims, "window_start"]
     table = rollup_table(store_root, key)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-        _maybe_compact(table, batch, batch_id, compact_every)
+    def handle(new: DataFrame, batch_id: int) -> None:
+        table.write(windowed_rollup(transactions(new), time_col, length, slide, dims, stacked), batch_id)
 
-    writer = (
-        rolled.writeStream.outputMode("update")
-        .foreachBatch(_each_nonempty_batch(handle))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = messages.writeStream.foreachBatch(_each_new_message(store_root, handle)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
-def read_rollups(spark: SparkSession, store_root: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame | None:
-    return rollup_table(store_root, key).read(spark, columns)
-
-
-def archive_lines_stream(messages: DataFrame, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each distinct message as an archive line in its topic / arrival-day folder."""
-    return distinct_stream(messages, dedup_delay).select(
-        F.coalesce(F.col("value"), F.lit("")).alias("value"),
-        "topic",
-        F.date_format("timestamp", "yy-MM-dd").alias("ingest_day"),
+def read_rollups(spark: SparkSession, store_root: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Totals per key: the sum of every micro-batch's. A replayed batch has replaced its own."""
+    table = rollup_table(store_root, key)
+    versions = table.committed_versions(spark)
+    if not versions:
+        stacked = "dimension" in key
+        dims = DIMENSIONS if stacked else [c for c in key if c != "window_start"]
+        return windowed_rollup(_no_transactions(spark), "event_time", "1 minute", None, dims, stacked).select(*columns)
+    parts = spark.read.parquet(*[table.version_path(v) for v in versions])
+    totals = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in ("total_count", "total_sum")]
+    return parts.groupBy(*key, "window_end").agg(*totals).select(*columns)
+
+
+def _write_lines(messages: DataFrame, archive_root: str, batch_id: int) -> None:
+    """Every payload unchanged as a text line, in folders by topic and arrival day."""
+    lines = messages.select(
+        F.coalesce(F.col("value"), F.lit("")).alias("value"), "topic", F.date_format("timestamp", "yy-MM-dd").alias("ingest_day")
     )
+    path = KeyedTable(archive_root, key=[]).version_path(batch_id)
+    lines.write.mode("overwrite").option("lineSep", "\n").partitionBy("topic", "ingest_day").text(path)
 
 
-def start_archive_stream(
-    messages: DataFrame,
-    archive_root: str,
-    checkpoint: str,
-    trigger: Trigger = Trigger(),
-    dedup_delay: str = DEDUP_DELAY,
-) -> StreamingQuery:
-    """Archive every payload unchanged, one per line, in topic/ingest_day folders.
+def start_archive_stream(messages: DataFrame, archive_root: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Archive every payload unchanged, one per line, in topic/ingest_day folders of each micro-batch."""
 
-    Spark's file sink commits each micro-batch's files in its metadata log, so
-    readers of the archive see only finished files, and a replayed batch is
-    written once.
-    """
-    writer = (
-        archive_lines_stream(messages, dedup_delay)
-        .writeStream.format("text")
-        .option("lineSep", "\n")
-        .partitionBy("topic", "ingest_day")
-        .option("checkpointLocation", checkpoint)
-        .option("path", archive_root)
-    )
+    def handle(new: DataFrame, batch_id: int) -> None:
+        _write_lines(new, f"{archive_root}/lines", batch_id)
+
+    writer = messages.writeStream.foreachBatch(_each_new_message(archive_root, handle)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
 def read_archive_stream_output(spark: SparkSession, archive_root: str) -> DataFrame:
-    """Lines of a streamed archive with their folder parts, committed files only."""
-    rows = spark.read.schema("value string, topic string, ingest_day string").option(
-        "lineSep", "\n"
-    ).text(archive_root)
+    """Lines of a streamed archive with their folder parts, of committed micro-batches only."""
+    table = KeyedTable(f"{archive_root}/lines", key=[])
+    paths = [table.version_path(v) for v in table.committed_versions(spark)]
+    if not paths:
+        return spark.createDataFrame([], "topic string, ingest_day string, line string")
+    rows = spark.read.schema("value string, version long, topic string, ingest_day string")
+    rows = rows.option("lineSep", "\n").option("basePath", table.path).text(paths)
     return rows.select("topic", "ingest_day", F.col("value").alias("line"))
 
 
-def start_topic_capture(
-    messages: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    trigger: Trigger = Trigger(),
-    dedup_delay: str = DEDUP_DELAY,
-) -> StreamingQuery:
+def start_topic_capture(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Deliver each distinct message (topic, position, arrival time, payload) to a Parquet table."""
-    writer = (
-        distinct_stream(messages, dedup_delay)
-        .select(*MESSAGE_KEY, "timestamp", "value")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", out_path)
-    )
-    return trigger.apply(writer).start()
+    table = KeyedTable(f"{out_path}/messages", key=MESSAGE_KEY)
 
+    def handle(new: DataFrame, batch_id: int) -> None:
+        table.write(new.select(*MESSAGE_KEY, "timestamp", "value"), batch_id)
 
-def delta_rollup_table(store_root: str) -> KeyedTable:
-    """Minute rollups kept as per-batch deltas; the table is their sum per key."""
-    return KeyedTable(f"{store_root}/rollup_deltas", key=["dimension", "dim_value", "window_start"])
-
+    writer = messages.writeStream.foreachBatch(_each_new_message(out_path, handle)).option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
 
-def read_delta_rollups(spark: SparkSession, store_root: str) -> DataFrame | None:
-    """Totals per (dimension, value, window): the sum of every batch's delta.
 
-    A replayed batch overwrote its own delta, so nothing is counted twice.
-    """
-    table = delta_rollup_table(store_root)
-    versions = table.committed_versions(spark)
-    if not versions:
-        return None
-    deltas = spark.read.parquet(*[table.version_path(v) for v in versions])
-    return deltas.groupBy("dimension", "dim_value", "window_start", "window_end").agg(
-        F.sum("total_count").alias("total_count"), F.sum("total_sum").alias("total_sum")
-    )
+def read_topic_capture(spark: SparkSession, out_path: str) -> DataFrame:
+    """The captured messages of committed micro-batches."""
+    table = KeyedTable(f"{out_path}/messages", key=MESSAGE_KEY)
+    paths = [table.version_path(v) for v in table.committed_versions(spark)]
+    rows = spark.read.parquet(*paths) if paths else spark.createDataFrame([], MESSAGE_SCHEMA)
+    return rows.select(*MESSAGE_KEY, "timestamp", "value")
 
 
 def start_fan_out(
-    messages: DataFrame,
-    store_root: str,
-    checkpoint: str,
-    trigger: Trigger = Trigger(),
-    length: str = "1 minute",
-    dedup_delay: str = DEDUP_DELAY,
+    messages: DataFrame, store_root: str, checkpoint: str, trigger: Trigger = Trigger(), length: str = "1 minute"
 ) -> StreamingQuery:
     """Feed the detail table, minute rollups and the raw archive from one subscription.
 
-    One query reads the topic once; each micro-batch of distinct messages is
-    decoded once and written three ways, each write keyed by the batch id so a
-    replayed batch rewrites only its own output:
-
-    - details and rejects: upserted by id, as `start_detail_stream` does;
-    - archive: every payload as a text line under
-      `archive/batch_id=<n>/topic=<t>/ingest_day=<yy-MM-dd>/`;
-    - rollups: the batch's own totals per window and dimension value, added to
-      the earlier batches' when read (`read_delta_rollups`), so late messages
-      count in their windows and no window state is kept at all.
+    One query reads the topic once; the new messages of each micro-batch are decoded
+    once and written three ways, each write keyed by the batch id so that a replayed
+    batch rewrites only its own output: details and rejects as `start_detail_stream`
+    does, totals as `start_rollup_stream` and lines as `start_archive_stream` do.
+    Read them with `read_details`, `read_rollups` and `read_archive_stream_output`.
     """
     details, rejects = detail_table(store_root), rejects_table(store_root)
-    deltas = delta_rollup_table(store_root)
+    rollups = rollup_table(store_root, ["dimension", "dim_value", "window_start"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(spread(batch)).persist()
+    def handle(new: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(new).persist()
         try:
             bad = decoded.where(~F.col("decodable")).select(
                 *MESSAGE_KEY, "timestamp", "value", reject_reason(F.col("value")).alias("reason")
@@ -294,30 +266,10 @@ def start_fan_out(
             rejects.write(bad, batch_id)
             txns = enrich_decoded(decoded)
             details.write(latest_per_key(txns, ["id"], LATEST_ORDER, DETAIL_COLUMNS + LATEST_ORDER), batch_id)
-            deltas.write(windowed_rollup(txns, "event_time", length), batch_id)
-            lines = decoded.select(
-                F.coalesce(F.col("value"), F.lit("")).alias("value"),
-                "topic",
-                F.date_format("timestamp", "yy-MM-dd").alias("ingest_day"),
-            )
-            lines.write.mode("overwrite").option("lineSep", "\n").partitionBy("topic", "ingest_day").text(
-                f"{store_root}/archive/batch_id={batch_id}"
-            )
+            rollups.write(windowed_rollup(txns, "event_time", length), batch_id)
+            _write_lines(decoded, f"{store_root}/lines", batch_id)
         finally:
             decoded.unpersist()
 
-    writer = (
-        distinct_stream(messages, dedup_delay)
-        .writeStream.foreachBatch(_each_nonempty_batch(handle))
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = messages.writeStream.foreachBatch(_each_new_message(store_root, handle)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
-
-
-def read_fan_out_archive(spark: SparkSession, store_root: str) -> DataFrame:
-    """The fan-out's archive lines with their folder parts (committed batches only)."""
-    root = f"{store_root}/archive"
-    rows = spark.read.schema("value string, batch_id long, topic string, ingest_day string").option(
-        "lineSep", "\n"
-    ).option("basePath", root).text(root)
-    return rows.select("topic", "ingest_day", F.col("value").alias("line"))

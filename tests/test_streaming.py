@@ -104,7 +104,7 @@ def test_detail_stream_with_compaction(spark, scratch):
 
 
 def test_fan_out_outputs_equal_their_batch_forms(spark, scratch):
-    from cardflow.streaming.jobs import read_delta_rollups, read_fan_out_archive, start_fan_out
+    from cardflow.streaming.jobs import start_fan_out
 
     source, store, ckpt = f"{scratch}/source", f"{scratch}/store", f"{scratch}/ckpt"
     for _ in land_in_two_slices(spark, source):
@@ -113,13 +113,44 @@ def test_fan_out_outputs_equal_their_batch_forms(spark, scratch):
     expected = transaction_details(messages(spark))
     assert multiset(spark_rows(details), expected.columns) == multiset(spark_rows(expected), expected.columns)
     cols = ["dimension", "dim_value", "window_start", "window_end", "total_count", "total_sum"]
-    rollups = read_delta_rollups(spark, store).select(*cols)
+    rollups = read_rollups(spark, store, ["dimension", "dim_value", "window_start"], cols)
     batch = windowed_rollup(transactions(distinct_messages(messages(spark))), "event_time", "1 minute").select(*cols)
     assert multiset(spark_rows(rollups), cols) == multiset(spark_rows(batch), cols)
-    lines = read_fan_out_archive(spark, store)
+    lines = read_archive_stream_output(spark, store)
     want = distinct_messages(messages(spark)).select(
         "topic", F.date_format("timestamp", "yy-MM-dd").alias("ingest_day"), F.col("value").alias("line")
     )
     assert multiset(spark_rows(lines), ["topic", "ingest_day", "line"]) == multiset(
         spark_rows(want), ["topic", "ingest_day", "line"]
     )
+
+
+def test_messages_of_a_lagging_partition_count(spark, scratch):
+    """Three micro-batches, the second from a partition two hours behind, with one repeated capture."""
+    from cardflow.streaming.jobs import read_topic_capture, start_fan_out, start_topic_capture
+
+    def slice_of(partition, offsets, start):
+        return [("card-auth", partition, o, start + dt.timedelta(seconds=o), payload(f"p{partition}-{o}", "M", "VISA", 1.00, "2026-03-14 23:59:20")) for o in offsets]
+
+    late = T0 - dt.timedelta(hours=2)
+    slices = [slice_of(0, range(3), T0), slice_of(1, range(5), late), slice_of(0, [2, 3, 4, 5], T0)]
+    source = f"{scratch}/source"
+    for rows in slices:
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        run(start_fan_out(stream_messages(spark, source), f"{scratch}/fan", f"{scratch}/c1", BOUNDED))
+        run(start_topic_capture(stream_messages(spark, source), f"{scratch}/topic", f"{scratch}/c2", BOUNDED))
+    cols = ["dimension", "dim_value", "window_start", "window_end", "total_count", "total_sum"]
+    rollups = read_rollups(spark, f"{scratch}/fan", ["dimension", "dim_value", "window_start"], cols)
+    assert rollups.where("dimension = 'card_type'").first().total_count == 11
+    assert read_details(spark, f"{scratch}/fan").count() == 11
+    assert read_archive_stream_output(spark, f"{scratch}/fan").count() == 11
+    assert read_topic_capture(spark, f"{scratch}/topic").count() == 11
+
+
+def test_a_message_table_may_be_a_folder(spark, scratch, data_dir):
+    from cardflow.plans.streams import topic_stream_read
+
+    table = spark.read.parquet(f"{data_dir}/sf0.001/tx_messages.parquet")
+    table.repartition(4).write.parquet(f"{scratch}/tables/tx_messages.parquet")
+    expected = table.select("topic", "partition", "offset").distinct().count()
+    assert topic_stream_read(spark, f"{scratch}/tables").count() == expected == topic_stream_read(spark, f"{data_dir}/sf0.001").count()
