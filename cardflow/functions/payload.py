@@ -22,48 +22,40 @@ from cardflow.schemas import AMOUNT_TYPE, WIRE_FIELDS
 
 _CORRUPT = "_corrupt_payload"
 
-# Every wire field is read as text, so an unexpected JSON type never voids the row.
+# Wire fields are read as text, so an unexpected JSON type never voids the row. The
+# amount is read as a variant, which keeps decimals exact and numbers apart from text.
 _PARSE_SCHEMA = T.StructType(
-    [T.StructField(key, T.StringType()) for key, _ in WIRE_FIELDS]
+    [T.StructField(key, T.VariantType() if name == "amount" else T.StringType()) for key, name in WIRE_FIELDS]
     + [T.StructField(_CORRUPT, T.StringType())]
 )
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **_STRICT}
 
 # JSON white space (RFC 8259 section 2).
 JSON_WHITESPACE = " \t\n\r"
-# One JSON string literal, escapes included; possessive so long strings never backtrack.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*+"'
-# A plain decimal number as text, or a number as the JSON reader renders a double.
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_RENDERED_DOUBLE = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
-# Nesting depth up to which the single-object check can prove balance.
-_MAX_NESTING = 32
-
-
-def _single_json_group(trimmed: Column, open_char: str, close_char: str) -> Column:
-    """True when `trimmed` starts with open_char and its bracket group closes at the end."""
-    masked = F.regexp_replace(trimmed, _STRING_LITERAL, "s")
-    brackets = F.regexp_replace(masked, r"[^\[\]{}]", "")
-    inner = F.substring(brackets, F.lit(2), F.length(brackets) - 2)
-    reduced = F.aggregate(
-        F.sequence(F.lit(1), F.lit(_MAX_NESTING)),
-        inner,
-        lambda acc, _: F.regexp_replace(acc, r"\{\}|\[\]", ""),
-    )
-    pair = open_char + close_char
-    return (
-        masked.startswith(open_char)
-        & masked.endswith(close_char)
-        & F.when(brackets == F.lit(pair), F.lit(True)).otherwise(
-            brackets.startswith(open_char) & brackets.endswith(close_char) & (reduced == F.lit(""))
-        )
-    )
+# A plain decimal number as text.
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
-def _amount(text: Column) -> Column:
-    """Amount text to DECIMAL(18,2), rounding half up; anything but a number gives null."""
-    numeric = text.rlike(_PLAIN_DECIMAL) | text.rlike(_RENDERED_DOUBLE)
-    return F.when(numeric, text.try_cast(AMOUNT_TYPE))
+def _is_one_json_value(text: Column) -> Column:
+    """True when the text is exactly one JSON value, however deeply nested.
+
+    Put into an array before its own digest, it is one value if the array has two
+    elements and the digest is the second.
+    """
+    digest = F.md5(text.cast("binary"))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), T.ArrayType(T.StringType()), _STRICT)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, 1) == digest), F.lit(False))
+
+
+def _amount(value: Column) -> Column:
+    """A JSON amount as DECIMAL(18,2), rounding half up; anything but a number, or one as text, gives null."""
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    number = F.try_variant_get(value, "$", AMOUNT_TYPE.simpleString())
+    return F.when(kind == "STRING", F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast(AMOUNT_TYPE))).when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), number
+    )
 
 
 def parse_payload(value: Column) -> Column:
@@ -93,7 +85,7 @@ def is_object_text(value: Column) -> Column:
     return (
         F.when(~shape, F.lit(False))
         .when(simple, F.lit(True))
-        .otherwise(F.coalesce(_single_json_group(trimmed, "{", "}"), F.lit(False)))
+        .otherwise(_is_one_json_value(value))
     )
 
 
@@ -132,23 +124,15 @@ def decode_payload(value: Column) -> Column:
 # White space as Java regular expressions define \\s.
 WHITESPACE = " \t\n\x0b\f\r"
 
-_JSON_SCALAR = (
-    r'^(null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|"(?:[^"\\]|\\.)*+")$'
-)
-
-
 def reject_reason(value: Column) -> Column:
     """Why an undecodable payload was rejected: missing, not_object or malformed.
 
     Only meaningful for payloads that `decode_payload` marks not decodable.
     """
-    trimmed = F.trim(value, F.lit(JSON_WHITESPACE))
-    is_array = trimmed.startswith("[") & F.try_parse_json(trimmed).isNotNull() & F.coalesce(
-        _single_json_group(trimmed, "[", "]"), F.lit(False)
-    )
+    other = ~F.ltrim(value, F.lit(JSON_WHITESPACE)).startswith("{") & _is_one_json_value(value)
     return (
         F.when(value.isNull() | (F.trim(value, F.lit(WHITESPACE)) == ""), F.lit("missing"))
-        .when(trimmed.rlike(_JSON_SCALAR) | is_array, F.lit("not_object"))
+        .when(other, F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 APPROVAL_THRESHOLD = 5
 
 # Optional sign and ASCII digits only: no white space, decimal point or words.
-_NUMERIC_CODE = r"^[+-]?[0-9]+$"
+_NUMERIC_CODE = r"^[+-]?[0-9]+\z"
 
 
 def status_number(code: Column) -> Column:

@@ -40,14 +40,25 @@ EDGE_PAYLOADS = [
     "plain text",
     None,
     "{}",
+    "{'merchant':'x'}",
+    '{"amount":NaN}',
+    '{"amount":1234567890123456.78}',
+    '{"amount":9999999999999999.99}',
+    '{"amount":"1.5E3"}',
+    '{"amount":"5.00\n"}',
+    '{"a":' * 60 + "1" + "}" * 60,
 ]
 
 
+def not_json(name):
+    raise ValueError(name)
+
+
 def python_decode(v):
     if v is None:
         return None
     try:
-        obj = json.loads(v)
+        obj = json.loads(v, parse_float=decimal.Decimal, parse_constant=not_json)
     except ValueError:
         return None
     if not isinstance(obj, dict):
@@ -80,8 +91,8 @@ def python_amount(x):
     cents = decimal.Decimal("0.01")
     if isinstance(x, bool):
         return None
-    if isinstance(x, (int, float)):
-        return decimal.Decimal(repr(x)).quantize(cents, rounding=decimal.ROUND_HALF_UP)
+    if isinstance(x, (int, decimal.Decimal)):
+        return decimal.Decimal(x).quantize(cents, rounding=decimal.ROUND_HALF_UP)
     if isinstance(x, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", x):
         return decimal.Decimal(x).quantize(cents, rounding=decimal.ROUND_HALF_UP)
     return None
@@ -124,6 +135,9 @@ def test_reject_reasons(spark):
         "[1, 2]": "not_object",
         "5": "not_object",
         '"s"': "not_object",
+        '[{"a":1,"a":2}]': "not_object",
+        "[" * 50 + "]" * 50: "not_object",
+        '"\\x"': "malformed",
         "[] x": "malformed",
         '{"a":1} x': "malformed",
         '{"a":': "malformed",
