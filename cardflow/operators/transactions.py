@@ -64,8 +64,13 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def with_event_time(df: DataFrame, text_col: str = "transaction_date") -> DataFrame:
-    """Add event_time parsed from the wire date text (once per row, whatever filters follow)."""
-    return with_computed(df, {"event_time": parse_event_time(F.col(text_col))})
+    """Add event_time parsed from the wire date text (once per row, whatever filters follow).
+
+    A projection shares the repeated parts of the expression, which a generator
+    would compute again for each field; only the finished column passes through one.
+    """
+    parsed = df.withColumn("_event_time", parse_event_time(F.col(text_col)))
+    return with_computed(parsed, {"event_time": F.col("_event_time")}).drop("_event_time")
 
 
 def with_event_parts(df: DataFrame, ts_col: str = "event_time") -> DataFrame:
