@@ -7,8 +7,7 @@ at or above the largest cum_weight falls outside every range.
 The lookup is a range join expressed as an equi-join: [0, 1) is cut into a
 grid of equal cells, each range is listed under every cell it overlaps, and a
 row joins only the few ranges of its own cell before the exact bound check.
-The expanded table has at most grid + ranges rows, so its size is known before
-it is broadcast; a larger one is joined with a shuffle instead.
+Spark broadcasts the expanded table if it is small, and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 FALLBACK_LABEL = "All Other"
 # Cells in the lookup grid over [0, 1).
 GRID_CELLS = 1 << 16
-# Weight tables up to this many rows are ranked in one task and broadcast.
-MAX_BROADCAST_RANGES = 1_000_000
 
 
 def weight_ranges(weights: DataFrame) -> DataFrame:
@@ -40,17 +37,13 @@ def _cell(u):
 
 def assign_labels(rows: DataFrame, draw_col: str, weights: DataFrame, label_col: str = "label") -> DataFrame:
     """Add the label whose range holds each row's draw, or 'All Other' outside all ranges."""
-    n_ranges = weights.count()
-    if n_ranges > MAX_BROADCAST_RANGES:
-        raise ValueError(f"weight table has {n_ranges} rows; at most {MAX_BROADCAST_RANGES} are supported")
     ranges = weight_ranges(weights)
-    cells = ranges.select(
+    lookup = ranges.select(
         "label",
         "lo",
         "hi",
         F.explode(F.sequence(_cell(F.col("lo")), _cell(F.col("hi")))).alias("_cell"),
     )
-    lookup = F.broadcast(cells) if n_ranges + GRID_CELLS <= 2 * GRID_CELLS else cells
     u = F.col(draw_col)
     keyed = rows.withColumn("_cell", _cell(u))
     joined = keyed.join(
