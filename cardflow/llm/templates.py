@@ -102,11 +102,11 @@ def _lines(batches, depth):
         whole = mix(np.add.reduceat(mix(prints + place.astype(U64)), first)) if len(first) else leaf
         setting = np.full(batch.num_rows, 2**64 - 1, dtype=U64)
         np.minimum.at(setting, of, whole)
-        rows = batch.column("row").to_numpy()
+        rows, short = batch.column("row").to_numpy(), (prints >> U64(32)).astype(np.uint32)  # enough to tell words of one place apart
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(rows[of]), pa.array(number.astype(np.int32)), pa.array(leaf.view(np.int64)), pa.array(setting[of].view(np.int64)),
-                pa.array([prints[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
+                pa.array([short[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
             ],
             ["row", "line", "leaf", "setting", "words"],
         )
@@ -115,9 +115,9 @@ def _lines(batches, depth):
 def _places(batches):
     """The words of each line by place."""
     for batch in batches:
-        lengths = pc.binary_length(batch.column("words")).to_numpy() // 8
+        lengths = pc.binary_length(batch.column("words")).to_numpy() // 4
         of = np.repeat(np.arange(batch.num_rows), lengths)
-        words = np.frombuffer(b"".join(batch.column("words").to_pylist()), np.int64)
+        words = np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint32).astype(np.int64)
         place = np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         columns = batch.column("leaf").to_numpy()[of], place.astype(np.int32), words, batch.column("n").to_numpy()[of]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["leaf", "place", "word", "n"])
@@ -128,7 +128,7 @@ def _fitting(batches, share):
     for batch in batches:
         keep = []
         for words, template in zip(batch.column("words").to_pylist(), batch.column("template"), strict=True):
-            words, parts = np.frombuffer(words, np.int64), template.values
+            words, parts = np.frombuffer(words, np.uint32), template.values
             same = words[parts.field("place").to_numpy()] == parts.field("word").to_numpy()
             keep.append(same.sum() >= share * len(words))
         yield batch.select(["row", "line", "leaf", "setting"]).filter(pa.array(keep, pa.bool_()))
