@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.operators.transactions import null_safe_differs
+from cardflow.operators.transactions import latest_per_key, null_safe_differs
 from cardflow.schemas import DETAIL_COLUMNS
 
 # Non-key detail columns, in the order a change report lists them.
@@ -15,11 +15,13 @@ COMPARED_COLUMNS = [c for c in DETAIL_COLUMNS if c != "id"]
 def merge_details(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Every new row, plus every stored row whose id has no new row.
 
-    A new row replaces the stored row entirely, nulls included. The stored side
-    is reduced by an anti join on id, one shuffle of each side by id.
+    A new row replaces the stored row entirely, nulls included. Both sides are
+    grouped by id together, so the new rows are computed once.
     """
-    kept = stored.select(*DETAIL_COLUMNS).join(new.select("id"), "id", "left_anti")
-    return kept.unionByName(new.select(*DETAIL_COLUMNS))
+    both = stored.select(*DETAIL_COLUMNS, F.lit(0).alias("is_new")).unionByName(
+        new.select(*DETAIL_COLUMNS, F.lit(1).alias("is_new"))
+    )
+    return latest_per_key(both, ["id"], ["is_new"], DETAIL_COLUMNS).select(*DETAIL_COLUMNS)
 
 
 def replay_conflicts(stored: DataFrame, new: DataFrame) -> DataFrame:

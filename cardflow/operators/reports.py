@@ -162,7 +162,7 @@ def late_events(txns: DataFrame, delay_seconds: int = 600, partitions: int | Non
     arrival times and joined back to the messages by arrival time. One
     partition per range of arrival times; the one-row-per-range carry table is
     what the ranges share, and it is broadcast because its size is the
-    partition count.
+    partition count. The narrow rows are checkpointed, as both steps read them.
     """
     spark = txns.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -174,7 +174,7 @@ def late_events(txns: DataFrame, delay_seconds: int = 600, partitions: int | Non
         "event_time",
         F.unix_micros("timestamp").alias("k"),
         F.unix_micros("event_time").alias("v"),
-    )
+    ).checkpoint()
     before = max_before(rows.select("k", "v"), n)
     joined = rows.join(before, "k")
     watermark = F.timestamp_micros(F.col("before") - F.lit(delay_seconds * 1_000_000))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardflow.operators.staging import archive_rows, staged_transactions, staging_and_rejects
 from cardflow.operators.transactions import distinct_messages
 from cardflow.plans.tables import archive_lines, messages
-from cardflow.schemas import STAGING_COLUMNS, TRANSACTION_FIELDS
+from cardflow.schemas import STAGING_COLUMNS, STAGING_SCHEMA, TRANSACTION_FIELDS
 from cardflow.session import run_dir
 from cardflow.sinks.archive import (
     compact_archive,
@@ -24,6 +24,7 @@ from cardflow.sources.archive import (
     is_blank,
     is_finished,
     path_segment,
+    read_archive_tree,
     select_archive_files,
 )
 
@@ -54,10 +55,6 @@ def archive_file_select(
     return chosen.select("file_path", "line_no", "line")
 
 
-STAGING = "output=staging"
-REJECTS = "output=rejects"
-
-
 def stage_archive(lines: DataFrame, out_root: str, mode: str = "overwrite") -> None:
     """Stage an archive slice: typed transactions to `<out_root>/output=staging`,
     undecodable lines with their reason to `<out_root>/output=rejects`.
@@ -70,12 +67,23 @@ def stage_archive(lines: DataFrame, out_root: str, mode: str = "overwrite") -> N
     rows.write.mode(mode).partitionBy("output").parquet(out_root)
 
 
+def stage_archive_folder(spark: SparkSession, archive_root: str, out_root: str, mode: str = "overwrite") -> None:
+    """Stage every finished text file below a folder, at any depth; see `stage_archive`."""
+    stage_archive(read_archive_tree(spark, archive_root), out_root, mode)
+
+
+def _read_output(spark: SparkSession, out_root: str, output: str) -> DataFrame:
+    """One of the staged outputs; the schema is given, so an output without rows is an empty table."""
+    rows = spark.read.schema(f"{STAGING_SCHEMA}, line STRING, reason STRING, output STRING").parquet(out_root)
+    return rows.where(F.col("output") == F.lit(output))
+
+
 def read_staging(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/{STAGING}").select(*STAGING_COLUMNS)
+    return _read_output(spark, out_root, "staging").select(*STAGING_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/{REJECTS}").select("file_path", "line_no", "line", "reason")
+    return _read_output(spark, out_root, "rejects").select("file_path", "line_no", "line", "reason")
 
 
 def archive_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,30 +112,29 @@ def staging_append(spark: SparkSession, tables_dir: str, split_day: str = "26-03
 def staging_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write staging with one folder per card type and read it back unchanged.
 
-    Spark stores an empty partition value as null, so an empty card type also
-    keeps its exact text in the files and is restored from it.
+    Folders are named by the card type after an 'is:', since Spark has one folder for
+    null and empty names; the card type itself stays in the files.
     """
     out = f"{run_dir(spark, 'staging-by-card-type')}/staging"
     staged = staged_transactions(archive_lines(spark, tables_dir))
-    staged = staged.withColumn(
-        "card_type_text", F.when(F.col("card_type") == F.lit(""), F.col("card_type"))
-    )
-    staged.write.mode("overwrite").partitionBy("card_type").parquet(out)
-    back = spark.read.schema(staged.schema).parquet(out)
-    return back.withColumn("card_type", F.coalesce("card_type_text", "card_type")).select(
-        *STAGING_COLUMNS
-    )
+    staged = staged.withColumn("card_type_folder", F.concat(F.lit("is:"), F.col("card_type")))
+    staged.write.mode("overwrite").partitionBy("card_type_folder").parquet(out)
+    return spark.read.schema(staged.schema).parquet(out).select(*STAGING_COLUMNS)
 
 
 def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the finished archive as small files per topic/day folder, compact each folder
-    into one file, then remove the small files; returns (folder, line) read back."""
+    """Land the finished archive as small files per folder, compact each folder into one
+    file, then remove the small files; returns (folder, line) read back.
+
+    A folder's first part is its topic, and all that follows its day.
+    """
     base = run_dir(spark, "compaction")
     root, side = f"{base}/archive", f"{base}/compacted"
     lines = archive_lines(spark, tables_dir).where(is_finished(F.col("file_path")))
+    folder = folder_of(F.col("file_path"))
     landed = lines.select(
-        path_segment(F.col("file_path"), 1).alias("topic"),
-        path_segment(F.col("file_path"), 2).alias("day"),
+        path_segment(folder, 1).alias("topic"),
+        F.regexp_extract(folder, "^[^/]*/(.*)$", 1).alias("day"),
         "line",
     )
     write_archive(landed, root, mode="overwrite")

@@ -18,7 +18,7 @@ from cardflow.operators.staging import staged_transactions
 from cardflow.operators.transactions import distinct_transactions
 from cardflow.plans.archive import read_staging, stage_archive
 from cardflow.plans.tables import archive_lines, messages
-from cardflow.schemas import DIMENSIONS, RUN_COLUMNS
+from cardflow.schemas import DIMENSIONS, RUN_COLUMNS, VIEW_SCHEMA
 from cardflow.session import run_dir
 from cardflow.sources.archive import select_archive_files
 
@@ -107,7 +107,7 @@ def publish_view(view: DataFrame, store_root: str) -> None:
 
 def read_view_store(spark: SparkSession, store_root: str, run_id: int | None = None) -> DataFrame:
     """All snapshots in the store (or one run's), as one table with a dimension column."""
-    table = spark.read.parquet(store_root)
+    table = spark.read.schema(VIEW_SCHEMA).parquet(store_root)
     if run_id is not None:
         table = table.where(F.col("run_id") == F.lit(run_id))
     return table.select("dimension", "dim_value", "hour", "total_count", "total_sum", *RUN_COLUMNS)

@@ -83,8 +83,19 @@ STAGING_COLUMNS = [
     "minute",
 ]
 
+STAGING_SCHEMA = (
+    "file_path STRING, line_no INT, topic STRING, archive_day STRING, transaction_id STRING, "
+    "transaction_date STRING, event_time TIMESTAMP, merchant STRING, card_number STRING, "
+    "card_type STRING, country STRING, status_code STRING, amount DECIMAL(18,2), "
+    "year INT, month INT, day INT, hour INT, minute INT"
+)
+
 # The three dimensions every rollup is computed for.
 DIMENSIONS = ["card_type", "merchant", "country"]
 
 # Stamp columns that identify one batch-view run.
 RUN_COLUMNS = ["run_id", "run_time", "run_year", "run_month", "run_day", "run_hour", "run_minute"]
+VIEW_SCHEMA = (
+    "dimension STRING, dim_value STRING, hour INT, total_count BIGINT, total_sum DECIMAL(28,2), "
+    "run_id BIGINT, run_time TIMESTAMP, run_year INT, run_month INT, run_day INT, run_hour INT, run_minute INT"
+)

@@ -8,7 +8,7 @@ table that already holds them in that shape (`read_archive_lines`).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,47 +93,39 @@ def day_range(first: str, last: str) -> list[str]:
     ]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_archive_tree(spark: SparkSession, root: str, path_glob: str | None = None) -> DataFrame:
     """Read every text file below root, recursively, as archive lines.
 
-    Each file is read whole, so line numbers are exact; the agent rolls files
-    every few seconds, so a file is small next to a task. A line ends at '\\n';
-    the text after the last '\\n' is a line only when it is not empty (a file
-    cut off mid-line keeps its partial last line). A missing root gives an
-    empty result rather than an error.
+    A line ends at '\\n'; the text after the last '\\n' is a line only when it is
+    not empty (a file cut off mid-line keeps its partial last line). A missing
+    root gives an empty result rather than an error.
+
+    Large files are read in blocks by several tasks. A line's number is its place
+    in its block plus the lines of the file's blocks before, which a table with
+    one row per block tells; the lines themselves are not shuffled.
     """
-    if not _path_exists(spark, root):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return spark.createDataFrame([], ARCHIVE_LINE_SCHEMA)
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(root, wholetext=True).select(
-        F.col("_metadata.file_path").alias("abs_path"), F.col("value").alias("text")
+    lines = reader.text(root).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(
-        F.regexp_replace(F.col("abs_path"), r"^file:(//)?", ""),
-        "^" + _regex_quote(prefix.removeprefix("file:").removeprefix("//")),
-        "",
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).drop("size")
+    # Spark gives paths as encoded URIs; what follows the root's own path is the file's.
+    start = len(fs.makeQualified(path).toUri().getRawPath().rstrip("/")) + 2
+    encoded = F.substring(F.regexp_replace("file", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), start, 1 << 30)
+    return lines.join(blocks, ["file", "block"]).select(
+        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        (F.col("place") - F.col("first") + F.col("lines_before") + 1).cast("int").alias("line_no"),
+        "line",
     )
-    parts = F.split(F.col("text"), "\n", -1)
-    # Drop the empty piece after a final newline.
-    parts = F.when(
-        F.element_at(parts, -1) == F.lit(""), F.slice(parts, 1, F.size(parts) - 1)
-    ).otherwise(parts)
-    return files.select(rel.alias("file_path"), F.posexplode(parts).alias("pos", "line")).select(
-        "file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
-    )
-
-
-def _regex_quote(text: str) -> str:
-    import re
-
-    return re.escape(text)

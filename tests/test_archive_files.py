@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from cardflow.plans.archive import read_rejects, read_staging, stage_archive_folder
 from cardflow.sinks.archive import compact_archive, data_files, read_archive, write_archive
 from cardflow.sinks.keyed import KeyedTable
 from cardflow.sources.archive import read_archive_tree, select_archive_files
@@ -37,6 +38,33 @@ def test_tree_lines_keep_numbers_blanks_and_cut_lines(spark, scratch):
     assert [r.line for r in finished.orderBy("line_no").collect()] == ['{"a":3}\r', '{"a":4}']
 
 
+def test_large_files_are_numbered_across_blocks(spark, scratch):
+    text = "".join(f"line {i}\n" * (i % 3 > 0) or "\n" for i in range(5000))
+    write_file(f"{scratch}/an archive", "t/a+b/deep er/f%1", text)
+    write_file(f"{scratch}/an archive", "t/other", "x")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_archive_tree(spark, f"{scratch}/an archive/")
+        assert lines.rdd.getNumPartitions() > 4
+        got = sorted((r.file_path, r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [("t/a+b/deep er/f%1", i + 1, line) for i, line in enumerate(text.split("\n")[:-1])]
+    assert got == [*expected, ("t/other", 1, "x")]
+
+
+def test_folders_are_staged_with_and_without_rejects(spark, scratch):
+    # Archive lines made up for the test.
+    write_file(f"{scratch}/good", "card-auth/26-03-09/part/landed.1", '{"merchant":"A","amount":1.5}\n\n')
+    write_file(f"{scratch}/good", "card-auth/26-03-09/landed.2.tmp", '{"merchant":"B"}\n')
+    write_file(f"{scratch}/bad", "card-auth/26-03-09/landed.1", '{"merchant":\n')
+    for name, staged, rejected in (("good", ["A"], []), ("bad", [], ['{"merchant":'])):
+        stage_archive_folder(spark, f"{scratch}/{name}", f"{scratch}/{name}-out")
+        assert [r.merchant for r in read_staging(spark, f"{scratch}/{name}-out").collect()] == staged
+        assert [r.line for r in read_rejects(spark, f"{scratch}/{name}-out").collect()] == rejected
+
+
 def test_missing_root_is_empty(spark, scratch):
     assert read_archive_tree(spark, f"{scratch}/nothing-here").count() == 0
 
