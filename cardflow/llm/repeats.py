@@ -130,10 +130,11 @@ def _cut(batches, window):
 def _search(batches, window):
     """Spans (start * 2^32 + end) of words whose windows occur earlier in the shard.
 
-    Pieces come by anchor, then by place in the corpus. One that equals an earlier
-    piece is a repeat as a whole; only different ones are indexed.
+    Pieces come by anchor, then by place in the corpus. One that equals a piece of
+    an earlier place is a repeat as a whole; only different ones are indexed. Equal
+    rows give the same piece at the same place, which repeats nothing.
     """
-    seen: set[bytes] = set()
+    seen: dict[bytes, tuple[int, int]] = {}
     current, waiting, size = None, [], 0
     for batch in batches:
         ids, spans = [], []
@@ -142,13 +143,14 @@ def _search(batches, window):
                 if size > INDEX_WORDS:
                     yield _repeated_spans(waiting, window)
                     waiting, size = [], 0
-                current, seen = anchor, set()
+                current, seen = anchor, {}
             name = hashlib.blake2b(words, digest_size=16).digest()
             if name in seen:
-                ids.append(at)
-                spans.append((start << 32) + start + len(words) // 8)
+                if seen[name] != (at, start):
+                    ids.append(at)
+                    spans.append((start << 32) + start + len(words) // 8)
             else:
-                seen.add(name)
+                seen[name] = at, start
                 waiting.append((at, start, words))
                 size += len(words) // 8
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(spans, pa.int64())], ["id", "span"])
@@ -165,10 +167,16 @@ def _repeated_spans(pieces, window):
     numbers = np.unique(np.frombuffer(b"".join(x[2] for x in pieces), U64), return_inverse=True)[1]
     text[inside] = numbers + 1
     places, first = WordIndex(text, window).first_places(begin, begin + size)
-    places = np.sort(places[first < places])
-    of = np.searchsorted(begin, places, side="right") - 1
-    ids, starts = np.array([x[0] for x in pieces], dtype=np.int64)[of], np.array([x[1] for x in pieces], dtype=np.int64)[of]
-    start = starts + places - begin[of]
+    later = first < places
+    order = np.argsort(places[later])
+    places, first = places[later][order], first[later][order]
+    all_ids, all_starts = np.array([x[0] for x in pieces], dtype=np.int64), np.array([x[1] for x in pieces], dtype=np.int64)
+    of, first_of = (np.searchsorted(begin, at, side="right") - 1 for at in (places, first))
+    start = all_starts[of] + places - begin[of]
+    # Texts that share an id may hold the same window at the same place.
+    moved = (all_ids[of] != all_ids[first_of]) | (start != all_starts[first_of] + first - begin[first_of])
+    places, of, start = places[moved], of[moved], start[moved]
+    ids = all_ids[of]
     joined = np.zeros(len(places), dtype=bool)
     joined[1:] = (places[1:] == places[:-1] + 1) & (of[1:] == of[:-1])
     head = np.flatnonzero(~joined)
