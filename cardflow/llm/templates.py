@@ -30,7 +30,7 @@ def without_boilerplate(
     text_col: str = "text",
     depth: int = 3,
     min_documents: int = 10,
-    min_spread: float = 0.2,
+    own_share: float = 0.2,
     constant_share: float = 0.6,
 ) -> DataFrame:
     """`docs` with every recurring line gone from the text column, and n_lines_dropped added.
@@ -39,9 +39,10 @@ def without_boilerplate(
     the same first `depth` words. A line goes if `constant_share` or more of its
     words are the usual ones of its leaf, and such lines occur in at least
     `min_documents` different settings. A setting is what a document otherwise
-    consists of, told by the smallest fingerprint of its lines: copies of one
-    document share it, so their lines stay for a step that removes whole copies. So
-    do lines whose settings are under `min_spread` of the documents they occur in.
+    consists of, told by the smallest fingerprint of its own lines, those found in
+    fewer than `min_documents` documents. If under `own_share` of its different lines
+    are its own, the smallest of the others tells: copies of one document share it,
+    even with a few changes, so their lines stay for a step that removes whole copies.
 
     A document of nothing but such lines keeps them all.
 
@@ -51,21 +52,21 @@ def without_boilerplate(
     spark = docs.sparkSession
     folder = run_dir(spark, "templates")
     keyed = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).cast("string").alias("text"))
-    lines = keyed.mapInArrow(lambda b: _lines(b, depth), "row long, line int, leaf long, setting long, words binary")
+    lines = keyed.mapInArrow(lambda b: _lines(b, depth), "row long, line int, leaf long, whole long, again boolean, words binary")
     lines = write_table(lines, f"{folder}/lines")
 
-    def recurring(rows, key):
-        spread = rows.groupBy(key, "setting").agg(F.count("*").alias("n")).groupBy(key).agg(F.count("*").alias("settings"), F.sum("n").alias("n"))
-        return spread.where((F.col("settings") >= min_documents) & (F.col("settings") >= min_spread * F.col("n"))).select(key)
+    settings = write_table(_settings(lines, min_documents, own_share, folder), f"{folder}/settings")
 
-    busy = write_table(lines.join(recurring(lines, "leaf"), "leaf"), f"{folder}/busy")
+    large = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
+    busy = write_table(lines.join(large, "leaf"), f"{folder}/busy")
     words = busy.groupBy("leaf", "words").agg(F.count("*").alias("n")).mapInArrow(_places, "leaf long, place int, word long, n long")
     counted = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
     usual = counted.groupBy("leaf", "place").agg(F.max_by("word", "n").alias("word"), F.max("n").alias("most"), F.sum("n").alias("n"))
     template = usual.where("2 * most > n").groupBy("leaf").agg(F.collect_list(F.struct("place", "word")).alias("template"))
-    fitting = busy.join(template, "leaf").mapInArrow(lambda b: _fitting(b, constant_share), "row long, line int, leaf long, setting long")
+    fitting = busy.join(template, "leaf").mapInArrow(lambda b: _fitting(b, constant_share), "row long, line int, leaf long")
     fitting = write_table(fitting, f"{folder}/fitting")
-    dropped = fitting.join(recurring(fitting, "leaf"), "leaf").groupBy("row").agg(F.collect_set("line").alias("_dropped"))
+    spread = fitting.join(settings, "row").select("leaf", "setting").distinct().groupBy("leaf").count()
+    dropped = fitting.join(spread.where(F.col("count") >= min_documents).select("leaf"), "leaf").groupBy("row").agg(F.collect_set("line").alias("_dropped"))
 
     joined = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(dropped, F.col("_row") == F.col("row"), "left")
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
@@ -77,8 +78,21 @@ def without_boilerplate(
     )
 
 
+def _settings(lines: DataFrame, min_documents: int, own_share: float, folder: str) -> DataFrame:
+    """(row, setting): what each document consists of apart from lines that many documents hold."""
+    once = lines.where("not again").select("row", "whole")
+    common = once.groupBy("whole").count().where(F.col("count") >= min_documents)
+    common = write_table(common.select("whole", F.lit(True).alias("common")), f"{folder}/common")
+    own = F.col("common").isNull()
+    told = once.join(common, "whole", "left").groupBy("row").agg(
+        F.min(F.when(own, F.col("whole"))).alias("own"), F.min(F.when(~own, F.col("whole"))).alias("others"),
+        F.count(F.when(own, 1)).alias("n_own"), F.count("*").alias("n"),
+    )
+    return told.select("row", F.when(F.col("n_own") >= own_share * F.col("n"), F.col("own")).otherwise(F.col("others")).alias("setting"))
+
+
 def _lines(batches, depth):
-    """Each line with words: its leaf, its document's setting, and its words as fingerprints."""
+    """Each line with words: its leaf, its fingerprint, whether its document had it before, and its words' fingerprints."""
     for batch in small_batches(batches, "text"):
         texts = batch.column("text")
         lines = split_words(texts, LINES)
@@ -100,15 +114,15 @@ def _lines(batches, depth):
             leaf[some] = mix(leaf[some] * U64(31) + prints[first[some] + i])
         place = np.arange(len(prints)) - np.repeat(first, last - first)
         whole = mix(np.add.reduceat(mix(prints + place.astype(U64)), first)) if len(first) else leaf
-        setting = np.full(batch.num_rows, 2**64 - 1, dtype=U64)
-        np.minimum.at(setting, of, whole)
+        again = np.ones(len(whole), dtype=bool)
+        again[np.unique(mix(whole + of.astype(U64)), return_index=True)[1]] = False
         rows, short = batch.column("row").to_numpy(), (prints >> U64(32)).astype(np.uint32)  # enough to tell words of one place apart
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(rows[of]), pa.array(number.astype(np.int32)), pa.array(leaf.view(np.int64)), pa.array(setting[of].view(np.int64)),
+                pa.array(rows[of]), pa.array(number.astype(np.int32)), pa.array(leaf.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(again),
                 pa.array([short[a:b].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
             ],
-            ["row", "line", "leaf", "setting", "words"],
+            ["row", "line", "leaf", "whole", "again", "words"],
         )
 
 
@@ -131,4 +145,4 @@ def _fitting(batches, share):
             words, parts = np.frombuffer(words, np.uint32), template.values
             same = words[parts.field("place").to_numpy()] == parts.field("word").to_numpy()
             keep.append(same.sum() >= share * len(words))
-        yield batch.select(["row", "line", "leaf", "setting"]).filter(pa.array(keep, pa.bool_()))
+        yield batch.select(["row", "line", "leaf"]).filter(pa.array(keep, pa.bool_()))
