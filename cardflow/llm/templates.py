@@ -1,10 +1,13 @@
 """Removal of boilerplate lines by log templates.
 
 A line is parsed down a tree of fixed depth: by its number of words, then by its
-first words, with words that hold a digit generalised to a variable. Lines that
-meet in a leaf form a template: a place keeps its word if most lines of the leaf
-have the same one there, and is variable otherwise. Templates that recur across
-many documents, and keep enough of their words, are boilerplate.
+first words, with words that hold a digit generalised to a variable. A leaf holds
+any number of templates. A template keeps the words that are frequent at their
+places in the leaf, and its other places are variable. What is frequent depends on
+the template: names may recur often, and still be variable in a line that recurs
+with all of them. So each line is tried with several bounds, each twice the one
+before. Templates that recur across many documents, and keep enough of their
+words, are boilerplate.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ def without_boilerplate(
 
     Lines end at a line feed. A leaf holds lines with the same number of words and
     the same first `depth` words. A line goes if `constant_share` or more of its
-    words are the usual ones of its leaf, and such lines occur in at least
+    words are constant in one of its templates, and such lines occur in at least
     `min_documents` different settings. A setting is what a document otherwise
     consists of, told by the smallest fingerprint of its own lines, those found in
     fewer than `min_documents` documents. If under `own_share` of its different lines
@@ -58,15 +61,22 @@ def without_boilerplate(
     settings = write_table(_settings(lines, min_documents, own_share, folder), f"{folder}/settings")
 
     large = lines.groupBy("leaf").count().where(F.col("count") >= min_documents).select("leaf")
-    busy = write_table(lines.join(large, "leaf"), f"{folder}/busy")
-    words = busy.groupBy("leaf", "words").agg(F.count("*").alias("n")).mapInArrow(_places, "leaf long, place int, word long, n long")
-    counted = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-    usual = counted.groupBy("leaf", "place").agg(F.max_by("word", "n").alias("word"), F.max("n").alias("most"), F.sum("n").alias("n"))
-    template = usual.where("2 * most > n").groupBy("leaf").agg(F.collect_list(F.struct("place", "word")).alias("template"))
-    fitting = busy.join(template, "leaf").mapInArrow(lambda b: _fitting(b, constant_share), "row long, line int, leaf long")
+    different = lines.join(large, "leaf").groupBy("leaf", "whole", "words").agg(F.count("*").alias("n"))
+    words = different.mapInArrow(lambda b: _places(b, depth), "whole long, leaf long, size int, word long, n long")
+    words = write_table(words, f"{folder}/words")
+    frequent = words.groupBy("word").agg(F.sum("n").alias("often")).where(F.col("often") >= min_documents)
+    frequent = write_table(frequent, f"{folder}/frequent")
+    found = words.join(frequent, "word").groupBy("whole", "leaf", "size").agg(F.collect_list(F.struct("word", "often")).alias("found"))
+    found = found.where(F.size("found") >= constant_share * F.col("size"))
+    templates = found.mapInArrow(lambda b: _templates(b, constant_share, min_documents), "whole long, template long")
+    templates = write_table(templates, f"{folder}/templates")
+
+    fitting = lines.join(templates.select("whole").distinct(), "whole").select("row", "line", "whole")
     fitting = write_table(fitting, f"{folder}/fitting")
-    spread = fitting.join(settings, "row").select("leaf", "setting").distinct().groupBy("leaf").count()
-    dropped = fitting.join(spread.where(F.col("count") >= min_documents).select("leaf"), "leaf").groupBy("row").agg(F.collect_set("line").alias("_dropped"))
+    spread = fitting.join(settings, "row").select("whole", "setting").distinct().join(templates, "whole")
+    spread = spread.select("template", "setting").distinct().groupBy("template").count().where(F.col("count") >= min_documents)
+    recurring = write_table(templates.join(spread, "template").select("whole").distinct(), f"{folder}/recurring")
+    dropped = fitting.join(recurring, "whole").groupBy("row").agg(F.collect_set("line").alias("_dropped"))
 
     joined = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(dropped, F.col("_row") == F.col("row"), "left")
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
@@ -126,23 +136,40 @@ def _lines(batches, depth):
         )
 
 
-def _places(batches):
-    """The words of each line by place."""
+def _places(batches, depth):
+    """The words of each line, told apart by leaf and place, and how many of them count."""
     for batch in batches:
         lengths = pc.binary_length(batch.column("words")).to_numpy() // 4
         of = np.repeat(np.arange(batch.num_rows), lengths)
-        words = np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint32).astype(np.int64)
+        words = np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint32).astype(U64)
         place = np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        columns = batch.column("leaf").to_numpy()[of], place.astype(np.int32), words, batch.column("n").to_numpy()[of]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["leaf", "place", "word", "n"])
+        leaf = batch.column("leaf").to_numpy()
+        counts = np.ones(len(of), dtype=bool)
+        size = np.bincount(of[counts], minlength=batch.num_rows)
+        of, words, place = of[counts], words[counts], place[counts]
+        word = mix(leaf[of].view(U64) + mix((place.astype(U64) << U64(32)) + words)).view(np.int64)
+        columns = batch.column("whole").to_numpy()[of], leaf[of], size[of].astype(np.int32), word, batch.column("n").to_numpy()[of]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["whole", "leaf", "size", "word", "n"])
 
 
-def _fitting(batches, share):
-    """Lines that have enough of their template's constant words."""
+def _templates(batches, share, least):
+    """Each line's templates: its words at least so frequent, for every bound that leaves enough of them."""
     for batch in batches:
-        keep = []
-        for words, template in zip(batch.column("words").to_pylist(), batch.column("template"), strict=True):
-            words, parts = np.frombuffer(words, np.uint32), template.values
-            same = words[parts.field("place").to_numpy()] == parts.field("word").to_numpy()
-            keep.append(same.sum() >= share * len(words))
-        yield batch.select(["row", "line", "leaf"]).filter(pa.array(keep, pa.bool_()))
+        found, leaf = batch.column("found"), batch.column("leaf").to_numpy().view(U64)
+        lengths = found.value_lengths().to_numpy()
+        of = np.repeat(np.arange(batch.num_rows), lengths)
+        word, often = (found.flatten().field(name).to_numpy() for name in ("word", "often"))
+        needed, wholes, templates = share * batch.column("size").to_numpy(), [], []
+        before = np.zeros(batch.num_rows, dtype=np.int64)
+        while len(of):
+            enough = often >= least
+            of, word, often = of[enough], word[enough], often[enough]
+            kept = np.bincount(of, minlength=batch.num_rows)
+            new = np.flatnonzero((kept > 0) & (kept >= needed) & (kept != before))
+            name = leaf.copy()
+            np.add.at(name, of, mix(word.view(U64)))
+            wholes.append(batch.column("whole").to_numpy()[new])
+            templates.append(mix(name[new]).view(np.int64))
+            before, least = kept, least * 2
+        if wholes:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (wholes, templates)], ["whole", "template"])
