@@ -40,7 +40,8 @@ def without_boilerplate(
 
     Lines end at a line feed. A leaf holds lines with the same number of words and
     the same first `depth` words. A line goes if `constant_share` or more of its
-    words are constant in one of its templates, and such lines occur in at least
+    words after those are constant in one of its templates, numbers left aside, and
+    if it has none there, of all its words and numbers. Such lines must occur in at least
     `min_documents` different settings. A setting is what a document otherwise
     consists of, told by the smallest fingerprint of its own lines, those found in
     fewer than `min_documents` documents. If under `own_share` of its different lines
@@ -137,16 +138,21 @@ def _lines(batches, depth):
 
 
 def _places(batches, depth):
-    """The words of each line, told apart by leaf and place, and how many of them count."""
+    """The words of each line that can be constant, told apart by leaf and place, and how many places count.
+
+    The opening is the same in all lines of a leaf, so it counts only if no words follow it.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch.column("words")).to_numpy() // 4
         of = np.repeat(np.arange(batch.num_rows), lengths)
         words = np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint32).astype(U64)
         place = np.arange(len(of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         leaf = batch.column("leaf").to_numpy()
-        counts = np.ones(len(of), dtype=bool)
+        constant = words != _VARIABLE >> U64(32)
+        after = constant & (place >= depth)
+        counts = after | (np.bincount(of[after], minlength=batch.num_rows) == 0)[of]
         size = np.bincount(of[counts], minlength=batch.num_rows)
-        of, words, place = of[counts], words[counts], place[counts]
+        of, words, place = (x[counts & constant] for x in (of, words, place))
         word = mix(leaf[of].view(U64) + mix((place.astype(U64) << U64(32)) + words)).view(np.int64)
         columns = batch.column("whole").to_numpy()[of], leaf[of], size[of].astype(np.int32), word, batch.column("n").to_numpy()[of]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["whole", "leaf", "size", "word", "n"])
