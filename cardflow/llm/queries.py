@@ -17,6 +17,8 @@ from cardflow.llm.secret_scan import find_secrets
 from cardflow.llm.sharding import into_shards, shard_of
 from cardflow.llm.subwords import encoded
 from cardflow.llm.templates import without_boilerplate
+from cardflow.llm.toxicity import toxicity_scores
+from cardflow.llm.whitening import fixed_point, whitened
 
 SHARDS = 16
 
@@ -78,3 +80,14 @@ def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold secrets."""
     return find_secrets(_documents(spark, tables_dir), digest=True)
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is toxic, by a grammar of insults and threats."""
+    return toxicity_scores(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def embedding_whitening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened components of every embedding, taken in steps of 1/64 and kept positive."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return whitened(vectors.select("vec_id", fixed_point(F.col("embedding"), 64, 1_000_000).alias("vector")))
