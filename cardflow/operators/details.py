@@ -37,3 +37,15 @@ def replay_conflicts(stored: DataFrame, new: DataFrame) -> DataFrame:
         ],
     )
     return both.select("id", changed.alias("changed")).where(F.col("changed") != F.lit(""))
+
+
+def detail_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """New rows that the store lacks (change 'insert') or holds with other values ('update').
+
+    Two nulls are equal, a null and a value differ, and text compares exactly.
+    """
+    values = F.struct(*COMPARED_COLUMNS)
+    kept = stored.select("id", values.alias("_stored"))
+    both = new.select(*DETAIL_COLUMNS).join(kept, "id", "left")
+    change = F.when(F.col("_stored").isNull(), F.lit("insert")).when(null_safe_differs(F.col("_stored"), values), F.lit("update"))
+    return both.withColumn("change", change).where(F.col("change").isNotNull()).select(*DETAIL_COLUMNS, "change")

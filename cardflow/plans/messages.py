@@ -7,6 +7,8 @@ session's shared folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +21,16 @@ from cardflow.functions.timeparts import (
     event_time_parts,
 )
 from cardflow.operators import reports
+from cardflow.operators.merchants import with_known_merchant
 from cardflow.operators.transactions import (
     decode_messages,
     distinct_messages,
     distinct_transactions,
     transaction_details as build_details,
 )
-from cardflow.plans.tables import messages
-from cardflow.schemas import TRANSACTION_FIELDS
+from cardflow.operators.volume import USUAL_DAYS, beside_usual, hourly_counts
+from cardflow.plans.tables import messages, weights
+from cardflow.schemas import DIMENSIONS, TRANSACTION_FIELDS
 from cardflow.session import run_dir
 from cardflow.sinks.files import publish_messages, write_table
 
@@ -162,3 +166,23 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages arriving behind a ten-minute event-time watermark."""
     txns = _decodable(spark, tables_dir, ["timestamp", "event_time"]).where(F.col("event_time").isNotNull())
     return reports.late_events(txns, delay_seconds=600)
+
+
+def hourly_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per arrival hour and card type, merchant and country, beside the mean of the week before.
+
+    Starts a week after the first message, when every hour has a full week behind it.
+    """
+    counts = hourly_counts(_decodable(spark, tables_dir, ["timestamp", *DIMENSIONS]))
+    counts = write_table(counts, f"{run_dir(spark, 'hourly-volume')}/counts")
+    hours = counts.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).first()
+    if hours.first is None:
+        return beside_usual(counts, dt.datetime.min, dt.datetime.min)
+    return beside_usual(counts, hours["first"] + dt.timedelta(days=USUAL_DAYS), hours["last"])
+
+
+def merchant_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every merchant text with the known merchant it stands for, its messages and their total."""
+    txns = _decodable(spark, tables_dir, ["merchant", "amount"]).where("merchant is not null")
+    texts = txns.groupBy("merchant").agg(F.count(F.lit(1)).alias("total_count"), F.sum("amount").alias("total_sum"))
+    return with_known_merchant(texts, weights(spark, tables_dir, "merchant_weights")).select("merchant", "label", "total_count", "total_sum")

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.keys import message_position, uniform_draw
+from cardflow.functions.keys import card_token, message_position, uniform_draw
 from cardflow.functions.timeparts import format_wire_date_12h, format_wire_date_24h
 from cardflow.operators.details import merge_details, replay_conflicts
-from cardflow.operators.transactions import transaction_details
+from cardflow.operators.history import versions
+from cardflow.operators.transactions import transaction_details, transactions
 from cardflow.operators.weights import assign_labels
 from cardflow.plans.tables import detail_store, messages, weights
 from cardflow.schemas import DETAIL_COLUMNS
 from cardflow.session import run_dir
+from cardflow.sinks.external import OverlaidStore, sync_details
+from cardflow.sinks.files import write_table
 
 
 def format_wire_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +54,33 @@ def detail_replay_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_conflicts(detail_store(spark, tables_dir), new)
 
 
+def detail_store_sync(spark: SparkSession, tables_dir: str, first_run_before: str = "2026-03-15 00:00:00") -> DataFrame:
+    """What the second of two runs sends to a keyed detail store: only rows that are new or have changed.
+
+    The first run covers the messages up to a time, the second all of them. The store
+    starts with the stored details; upserts are laid over them.
+    """
+    work = run_dir(spark, "detail-sync")
+    store, msgs = OverlaidStore(detail_store(spark, tables_dir), f"{work}/store"), messages(spark, tables_dir)
+    sync_details(store, transaction_details(msgs.where(F.col("timestamp") < F.to_timestamp(F.lit(first_run_before)))), 1, work)
+    return sync_details(store, transaction_details(msgs), 2, work)
+
+
+def detail_card_tokens(spark: SparkSession, tables_dir: str, secret: str = "example-secret") -> DataFrame:
+    """The merged detail table with a token in place of each card number, written for analysts.
+
+    One card has one token in all its rows; the secret is not stored with the table.
+    """
+    merged = merge_details(detail_store(spark, tables_dir), transaction_details(messages(spark, tables_dir)))
+    columns = [card_token(F.col(c), secret).alias("card_token") if c == "card_number" else F.col(c) for c in DETAIL_COLUMNS]
+    return write_table(merged.select(*columns), f"{run_dir(spark, 'card-tokens')}/details")
+
+
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each transaction with the time span in which it was current."""
+    return versions(transactions(messages(spark, tables_dir)))
+
+
 def _weighted_assign(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     msgs = messages(spark, tables_dir).select("topic", "partition", "offset").distinct()
     drawn = msgs.withColumn(

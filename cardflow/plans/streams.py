@@ -26,6 +26,7 @@ from cardflow.streaming.jobs import (
     start_rollup_stream,
     start_topic_capture,
 )
+from cardflow.streaming.velocity import read_alerts, start_velocity_stream
 
 MESSAGE_FILES = "tx_messages.parquet"
 BOUNDED = Trigger(available_now=True)
@@ -169,3 +170,10 @@ def stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     out = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return out.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def card_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose card was used three times or more in the ten minutes up to them."""
+    base = run_dir(spark, "card-velocity")
+    run_to_end(start_velocity_stream(message_stream(spark, tables_dir), f"{base}/store", f"{base}/checkpoint", BOUNDED))
+    return read_alerts(spark, f"{base}/store")

@@ -2,16 +2,33 @@
 
 Folders are Spark partitions, `<root>/topic=<topic>/day=<yy-mm-dd>/`, so a
 reader that filters on topic or day prunes whole folders.
+
+A payload may hold line breaks. Each is written as the record separator (U+001E)
+and an 'n', and a record separator of the payload's own as itself and an 'e', so a
+payload is always one line and reads back unchanged. Others are written as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Lines end in '\n' only, so a payload's own '\r' survives a round trip.
 LINE_SEPARATOR = "\n"
+_MARK = "\x1e"
+
+
+def one_line(payload: Column) -> Column:
+    """A payload as one line of text."""
+    marked = F.replace(payload, F.lit(_MARK), F.lit(f"{_MARK}e"))
+    return F.replace(marked, F.lit(LINE_SEPARATOR), F.lit(f"{_MARK}n"))
+
+
+def original_payload(line: Column) -> Column:
+    """The payload that `one_line` wrote as this line."""
+    broken = F.replace(line, F.lit(f"{_MARK}n"), F.lit(LINE_SEPARATOR))
+    return F.replace(broken, F.lit(f"{_MARK}e"), F.lit(_MARK))
 
 ARCHIVE_FOLDER_SCHEMA = T.StructType(
     [
@@ -24,7 +41,7 @@ ARCHIVE_FOLDER_SCHEMA = T.StructType(
 
 def write_archive(lines: DataFrame, root: str, mode: str = "append") -> None:
     """Write (topic, day, line) rows as text files below root, one folder per topic and day."""
-    lines.select(F.col("line").alias("value"), "topic", "day").write.mode(mode).option(
+    lines.select(one_line(F.col("line")).alias("value"), "topic", "day").write.mode(mode).option(
         "lineSep", LINE_SEPARATOR
     ).partitionBy("topic", "day").text(root)
 
@@ -38,7 +55,7 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
     )
     return rows.select(
-        "topic", "day", F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")
+        "topic", "day", original_payload(F.col("value")).alias("line"), F.col("_metadata.file_path").alias("file")
     )
 
 
@@ -49,9 +66,8 @@ def compact_archive(spark: SparkSession, root: str, out_root: str) -> None:
     lines are not changed, dropped or added.
     """
     rows = read_archive(spark, root)
-    rows.repartition("topic", "day").select("topic", "day", "line").write.mode("overwrite").option(
-        "lineSep", LINE_SEPARATOR
-    ).option("maxRecordsPerFile", 0).partitionBy("topic", "day").text(out_root)
+    rows = rows.repartition("topic", "day").select("topic", "day", one_line(F.col("line")))
+    rows.write.mode("overwrite").option("lineSep", LINE_SEPARATOR).option("maxRecordsPerFile", 0).partitionBy("topic", "day").text(out_root)
 
 
 def _fs(spark: SparkSession, path: str):

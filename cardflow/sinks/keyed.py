@@ -11,7 +11,10 @@ Reading groups the versions by key, one shuffle with partial aggregation.
 `compact` folds everything up to a version into a `snapshot=<n>` folder; reads
 then start from the newest snapshot and add only the versions after it, so the
 read cost follows the data written since the last compaction, not the whole
-history. Earlier folders are left in place for their owner to expire.
+history. A snapshot counts once it is complete, so readers switch to it at once.
+The folders it replaces go one compaction later, when readers that began before
+the switch have ended; of these, only folders that the same table object wrote are
+removed, and those of earlier runs are left for their owner to expire.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_COLUMN = "version"
-SNAPSHOT_PREFIX = "snapshot="
+SNAPSHOT_COLUMN = "snapshot"
 
 
 class KeyedTable:
@@ -30,12 +33,16 @@ class KeyedTable:
 
     rank: columns whose greatest value wins among rows of one key; the version
     breaks ties. Leave empty for last-write-wins.
+    totals: columns that are added up over the rows of a key instead; the other
+    columns must follow from the key.
     """
 
-    def __init__(self, path: str, key: Sequence[str], rank: Sequence[str] = ()):
+    def __init__(self, path: str, key: Sequence[str], rank: Sequence[str] = (), totals: Sequence[str] = ()):
         self.path = path.rstrip("/")
         self.key = list(key)
         self.rank = list(rank)
+        self.totals = list(totals)
+        self._made: dict[str, set[int]] = {VERSION_COLUMN: set(), SNAPSHOT_COLUMN: set()}
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION_COLUMN}={version}"
@@ -43,6 +50,7 @@ class KeyedTable:
     def write(self, rows: DataFrame, version: int) -> None:
         """Write one version; rows must hold at most one row per key."""
         rows.write.mode("overwrite").parquet(self.version_path(version))
+        self._made[VERSION_COLUMN].add(version)
 
     def _listing(self, spark: SparkSession) -> tuple[list[int], list[int]] | None:
         """Version and snapshot numbers present below the table path."""
@@ -60,7 +68,7 @@ class KeyedTable:
             name = status.getPath().getParent().getName()
             if name.startswith(f"{VERSION_COLUMN}="):
                 versions.append(int(name.split("=", 1)[1]))
-            elif name.startswith(SNAPSHOT_PREFIX):
+            elif name.startswith(f"{SNAPSHOT_COLUMN}="):
                 snapshots.append(int(name.split("=", 1)[1]))
         return versions, snapshots
 
@@ -78,7 +86,7 @@ class KeyedTable:
         parts = []
         if base is not None:
             parts.append(
-                spark.read.parquet(f"{self.path}/{SNAPSHOT_PREFIX}{base}").withColumn(
+                spark.read.parquet(f"{self.path}/{SNAPSHOT_COLUMN}={base}").withColumn(
                     VERSION_COLUMN, F.lit(base)
                 )
             )
@@ -105,6 +113,9 @@ class KeyedTable:
 
     def _resolve(self, rows: DataFrame, cols: Sequence[str]) -> DataFrame:
         values = [c for c in cols if c not in self.key]
+        if self.totals:
+            sums = [F.sum(c).cast(rows.schema[c].dataType).alias(c) if c in self.totals else F.max(c).alias(c) for c in values]
+            return rows.groupBy(*self.key).agg(*sums)
         order = F.struct(*[F.col(c) for c in [*self.rank, VERSION_COLUMN]])
         winner = F.max_by(F.struct(*[F.col(c) for c in values]), order)
         out = rows.groupBy(*self.key).agg(winner.alias("_w"))
@@ -126,6 +137,18 @@ class KeyedTable:
             return top
         cols = [c for c in rows.columns if c != VERSION_COLUMN]
         self._resolve(rows, cols).select(*cols).write.mode("overwrite").parquet(
-            f"{self.path}/{SNAPSHOT_PREFIX}{top}"
+            f"{self.path}/{SNAPSHOT_COLUMN}={top}"
         )
+        self._made[SNAPSHOT_COLUMN].add(top)
+        if snapshots:
+            self._remove_folded(spark, max(snapshots))
         return top
+
+    def _remove_folded(self, spark: SparkSession, snapshot: int) -> None:
+        """Remove what this object wrote up to a snapshot that a newer one has replaced."""
+        jvm = spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for kind, last in ((VERSION_COLUMN, snapshot), (SNAPSHOT_COLUMN, snapshot - 1)):
+            for number in [n for n in self._made[kind] if n <= last]:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}={number}"), True)
+                self._made[kind].remove(number)

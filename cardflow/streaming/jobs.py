@@ -7,10 +7,11 @@ checkpoint, so a stopped job resumes at the first unprocessed message, and a
 replayed micro-batch rewrites only its own output.
 
 Jobs that count or list messages drop repeated captures (same topic, partition
-and offset). Each micro-batch leaves out what earlier ones held, by a table of
+and offset). Each micro-batch leaves out what earlier ones held, by a log of
 their message positions, and adds its own. Copies carry the same arrival time, so
-only positions from the batch's span of arrivals are read. However late a message
-arrives, it counts once; no state is kept in the stream itself.
+only positions from the batch's own times of arrival are read, however many
+micro-batches came before. However late a message arrives, it counts once; no state
+is kept in the stream itself.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from cardflow.operators.transactions import (
     transactions,
 )
 from cardflow.schemas import DETAIL_COLUMNS, DIMENSIONS, MESSAGE_KEY, MESSAGE_SCHEMA
+from cardflow.sinks.archive import LINE_SEPARATOR, one_line, original_payload
+from cardflow.sinks.arrivals import ArrivalLog, slots_in
 from cardflow.sinks.keyed import KeyedTable
 
 # The speed layer's micro-batch interval.
@@ -62,27 +65,25 @@ def _each_nonempty_batch(handle: Callable[[DataFrame, int], None]):
     return run
 
 
-def _each_new_message(store_root: str, handle: Callable[[DataFrame, int], None]):
+def each_new_message(store_root: str, handle: Callable[[DataFrame, int], None]):
     """foreachBatch body that hands on the messages no earlier batch held, each once.
 
     A replayed batch ignores its own positions, so it hands on the same messages.
     """
-    positions = KeyedTable(f"{store_root}/positions", key=MESSAGE_KEY)
+    positions = ArrivalLog(f"{store_root}/positions")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.dropDuplicates(MESSAGE_KEY)
-        earlier = [positions.version_path(v) for v in positions.committed_versions(spark) if v < batch_id]
-        if earlier:
-            first, last = batch.agg(F.min("timestamp"), F.max("timestamp")).first()
-            known = spark.read.parquet(*earlier).where(F.col("timestamp").between(first, last))
-            new = new.join(known, [*MESSAGE_KEY, "timestamp"], "left_anti")
-        new = new.persist()
+        new = captured = batch.dropDuplicates(MESSAGE_KEY).persist()
         try:
+            slots = slots_in(captured)
+            known = positions.read(batch.sparkSession, slots, before=batch_id)
+            if known is not None:
+                new = captured.join(known, [*MESSAGE_KEY, "timestamp"], "left_anti").persist()
             handle(new, batch_id)
-            positions.write(new.select(*MESSAGE_KEY, "timestamp"), batch_id)
+            positions.write(new.select(*MESSAGE_KEY, "timestamp"), batch_id, slots)
         finally:
             new.unpersist()
+            captured.unpersist()
 
     return _each_nonempty_batch(run)
 
@@ -107,7 +108,7 @@ def read_details(spark: SparkSession, store_root: str) -> DataFrame:
     return _no_transactions(spark).select(*DETAIL_COLUMNS) if details is None else details
 
 
-def _maybe_compact(table: KeyedTable, batch: DataFrame, batch_id: int, every: int | None) -> None:
+def maybe_compact(table: KeyedTable, batch: DataFrame, batch_id: int, every: int | None) -> None:
     if every and (batch_id + 1) % every == 0:
         table.compact(batch.sparkSession)
 
@@ -139,7 +140,7 @@ def start_detail_stream(
             txns = enrich_decoded(decoded)
             latest = latest_per_key(txns, ["id"], LATEST_ORDER, DETAIL_COLUMNS + LATEST_ORDER)
             details.write(latest, batch_id)
-            _maybe_compact(details, batch, batch_id, compact_every)
+            maybe_compact(details, batch, batch_id, compact_every)
         finally:
             decoded.unpersist()
 
@@ -151,7 +152,7 @@ def start_detail_stream(
 
 def rollup_table(store_root: str, key: Sequence[str]) -> KeyedTable:
     """Each micro-batch's own totals per key; the rollup is their sum."""
-    return KeyedTable(f"{store_root}/rollups", key=key)
+    return KeyedTable(f"{store_root}/rollups", key=key, totals=["total_count", "total_sum"])
 
 
 def start_rollup_stream(
@@ -164,52 +165,55 @@ def start_rollup_stream(
     time_col: str = "event_time",
     dims: Sequence[str] = DIMENSIONS,
     stacked: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Keep windowed totals per dimension value current in a rollup table.
 
     Windows are on event time by default; time_col='timestamp' windows by arrival
     instead. Each micro-batch writes the totals of its new messages, which readers
-    add to the others', so late messages count in their windows.
+    add to the others', so late messages count in their windows. With compact_every,
+    the totals are folded into a snapshot every that many micro-batches.
     """
     key = ["dimension", "dim_value", "window_start"] if stacked else [*dims, "window_start"]
     table = rollup_table(store_root, key)
 
     def handle(new: DataFrame, batch_id: int) -> None:
         table.write(windowed_rollup(transactions(new), time_col, length, slide, dims, stacked), batch_id)
+        maybe_compact(table, new, batch_id, compact_every)
 
-    writer = messages.writeStream.foreachBatch(_each_new_message(store_root, handle)).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(each_new_message(store_root, handle)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
 def read_rollups(spark: SparkSession, store_root: str, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Totals per key: the sum of every micro-batch's. A replayed batch has replaced its own."""
-    table = rollup_table(store_root, key)
-    versions = table.committed_versions(spark)
-    if not versions:
+    totals = rollup_table(store_root, key).read(spark)
+    if totals is None:
         stacked = "dimension" in key
         dims = DIMENSIONS if stacked else [c for c in key if c != "window_start"]
-        return windowed_rollup(_no_transactions(spark), "event_time", "1 minute", None, dims, stacked).select(*columns)
-    parts = spark.read.parquet(*[table.version_path(v) for v in versions])
-    totals = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in ("total_count", "total_sum")]
-    return parts.groupBy(*key, "window_end").agg(*totals).select(*columns)
+        totals = windowed_rollup(_no_transactions(spark), "event_time", "1 minute", None, dims, stacked)
+    return totals.select(*columns)
 
 
 def _write_lines(messages: DataFrame, archive_root: str, batch_id: int) -> None:
-    """Every payload unchanged as a text line, in folders by topic and arrival day."""
+    """Every payload as a text line, in folders by topic and arrival day."""
     lines = messages.select(
-        F.coalesce(F.col("value"), F.lit("")).alias("value"), "topic", F.date_format("timestamp", "yy-MM-dd").alias("ingest_day")
+        one_line(F.coalesce(F.col("value"), F.lit(""))).alias("value"), "topic", F.date_format("timestamp", "yy-MM-dd").alias("ingest_day")
     )
     path = KeyedTable(archive_root, key=[]).version_path(batch_id)
-    lines.write.mode("overwrite").option("lineSep", "\n").partitionBy("topic", "ingest_day").text(path)
+    lines.write.mode("overwrite").option("lineSep", LINE_SEPARATOR).partitionBy("topic", "ingest_day").text(path)
 
 
 def start_archive_stream(messages: DataFrame, archive_root: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Archive every payload unchanged, one per line, in topic/ingest_day folders of each micro-batch."""
+    """Archive every payload, one per line, in topic/ingest_day folders of each micro-batch.
+
+    Line breaks in a payload are marked (see `cardflow.sinks.archive.one_line`), so that it reads back unchanged.
+    """
 
     def handle(new: DataFrame, batch_id: int) -> None:
         _write_lines(new, f"{archive_root}/lines", batch_id)
 
-    writer = messages.writeStream.foreachBatch(_each_new_message(archive_root, handle)).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(each_new_message(archive_root, handle)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
@@ -220,8 +224,8 @@ def read_archive_stream_output(spark: SparkSession, archive_root: str) -> DataFr
     if not paths:
         return spark.createDataFrame([], "topic string, ingest_day string, line string")
     rows = spark.read.schema("value string, version long, topic string, ingest_day string")
-    rows = rows.option("lineSep", "\n").option("basePath", table.path).text(paths)
-    return rows.select("topic", "ingest_day", F.col("value").alias("line"))
+    rows = rows.option("lineSep", LINE_SEPARATOR).option("basePath", table.path).text(paths)
+    return rows.select("topic", "ingest_day", original_payload(F.col("value")).alias("line"))
 
 
 def start_topic_capture(messages: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
@@ -231,7 +235,7 @@ def start_topic_capture(messages: DataFrame, out_path: str, checkpoint: str, tri
     def handle(new: DataFrame, batch_id: int) -> None:
         table.write(new.select(*MESSAGE_KEY, "timestamp", "value"), batch_id)
 
-    writer = messages.writeStream.foreachBatch(_each_new_message(out_path, handle)).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(each_new_message(out_path, handle)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 
@@ -271,5 +275,5 @@ def start_fan_out(
         finally:
             decoded.unpersist()
 
-    writer = messages.writeStream.foreachBatch(_each_new_message(store_root, handle)).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(each_new_message(store_root, handle)).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()

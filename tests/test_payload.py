@@ -75,13 +75,13 @@ def python_decode(v):
 
 
 class JsonText:
-    """Expected JSON text for a non-string value, compared by the value it encodes."""
+    """Expected JSON text for a non-string value, compared by the value it encodes (fractions as doubles)."""
 
     def __init__(self, value):
         self.value = value
 
     def __eq__(self, other):
-        return isinstance(other, str) and json.loads(other) == self.value
+        return isinstance(other, str) and json.loads(other) == json.loads(json.dumps(self.value, default=float))
 
     def __repr__(self):
         return f"JsonText({self.value!r})"
@@ -146,3 +146,13 @@ def test_reject_reasons(spark):
     df = spark.createDataFrame([(k,) for k in cases], "value string")
     got = {r["value"]: r["reason"] for r in df.select("value", reject_reason(F.col("value")).alias("reason")).collect()}
     assert got == cases
+
+
+@pytest.mark.parametrize(
+    ("sent", "kept"),
+    [("0.10", "0.1"), ("12345678901234567890.0", "1.2345678901234567E19"), ("12345678901234567890", "12345678901234567890"), ('"0.10"', "0.10"), ("true", "true")],
+)
+def test_unquoted_values_in_text_fields(spark, sent, kept):
+    """Whole numbers keep their digits; fractions are kept as doubles, in their shortest form."""
+    rows = spark.createDataFrame([(f'{{"transactionId":{sent}}}',)], "value string")
+    assert decode_messages(rows).first().transaction_id == kept
