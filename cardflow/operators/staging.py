@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardflow.functions.payload import reject_reason
 from cardflow.operators.transactions import decode_messages, with_event_parts, with_event_time
 from cardflow.schemas import STAGING_COLUMNS
-from cardflow.sources.archive import is_blank, is_finished, path_segment
+from cardflow.sources.archive import folder_value, is_blank, is_finished, path_segment
 
 
 def archive_rows(lines: DataFrame, finished_only: bool = True) -> DataFrame:
@@ -19,8 +19,8 @@ def archive_rows(lines: DataFrame, finished_only: bool = True) -> DataFrame:
     decoded = decode_messages(kept, value_col="line")
     return decoded.withColumns(
         {
-            "topic": path_segment(F.col("file_path"), 1),
-            "archive_day": path_segment(F.col("file_path"), 2),
+            "topic": folder_value(path_segment(F.col("file_path"), 1)),
+            "archive_day": folder_value(path_segment(F.col("file_path"), 2)),
         }
     )
 

@@ -23,8 +23,3 @@ def trailing(rows: DataFrame, values: dict[str, Column], span_seconds: int, key:
     recent = Window.partitionBy(key, "_slice").orderBy("_at").rangeBetween(-(span - 1), 0)
     counted = dealt.withColumns({name: value.over(recent) for name, value in values.items()})
     return counted.where(F.col("_slice") == F.floor(F.col("_at") / length)).drop("_at", "_slice")
-
-
-def attempts_per_card(attempts: DataFrame, span_seconds: int) -> DataFrame:
-    """Add to each message (card, timestamp, amount) how many its card made of late, and their total."""
-    return trailing(attempts, {"attempts": F.count(F.lit(1)), "attempted_amount": F.sum("amount")}, span_seconds)

@@ -3,18 +3,25 @@ staging, compaction and archive audits."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.operators.repair import count_differences, repaired_lines
 from cardflow.operators.staging import archive_rows, staged_transactions, staging_and_rejects
 from cardflow.operators.transactions import distinct_messages
 from cardflow.plans.tables import archive_lines, messages
 from cardflow.schemas import STAGING_COLUMNS, STAGING_SCHEMA, TRANSACTION_FIELDS
 from cardflow.session import run_dir
+from cardflow.sinks.files import write_table
 from cardflow.sinks.archive import (
     compact_archive,
     data_files,
+    original_payload,
     read_archive,
+    read_replaced_archive,
+    replace_archive,
     swap_in_compacted,
     write_archive,
 )
@@ -67,9 +74,15 @@ def stage_archive(lines: DataFrame, out_root: str, mode: str = "overwrite") -> N
     rows.write.mode(mode).partitionBy("output").parquet(out_root)
 
 
-def stage_archive_folder(spark: SparkSession, archive_root: str, out_root: str, mode: str = "overwrite") -> None:
-    """Stage every finished text file below a folder, at any depth; see `stage_archive`."""
-    stage_archive(read_archive_tree(spark, archive_root), out_root, mode)
+def stage_archive_folder(spark: SparkSession, archive_root: str, out_root: str, mode: str = "overwrite", marked: bool = False) -> None:
+    """Stage every finished text file below a folder, at any depth; see `stage_archive`.
+
+    With `marked`, line breaks within payloads are marked as `write_archive` does, and restored.
+    """
+    lines = read_archive_tree(spark, archive_root)
+    if marked:
+        lines = lines.withColumn("line", original_payload(F.col("line")))
+    stage_archive(lines, out_root, mode)
 
 
 def _read_output(spark: SparkSession, out_root: str, output: str) -> DataFrame:
@@ -183,3 +196,19 @@ def archive_gap_audit(
         "archive_copies",
         (F.col("log_copies") - F.col("archive_copies")).alias("missing"),
     )
+
+
+def archive_repair(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2026, 3, 28, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The finished archive with each logged message exactly once: repeated lines taken out, lost ones added.
+
+    Messages that arrived at the cutoff or later may not have been archived yet, so they
+    are not added. The repaired archive is written whole and then takes the old one's
+    place; unfinished files are left alone.
+    """
+    work = run_dir(spark, "archive-repair")
+    lines = archive_lines(spark, tables_dir).where(is_finished(F.col("file_path")))
+    lines = lines.withColumns({"topic": path_segment(F.col("file_path"), 1), "day": path_segment(F.col("file_path"), 2)})
+    log = distinct_messages(messages(spark, tables_dir))
+    differences = write_table(count_differences(lines, log, cutoff), f"{work}/differences")
+    replace_archive(repaired_lines(lines, log, differences, cutoff), f"{work}/archive", version=1)
+    return read_replaced_archive(spark, f"{work}/archive").select("topic", F.col("day").alias("archive_day"), "line", "added")

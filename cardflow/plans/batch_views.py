@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cardflow.operators.rollups import bucketed_rollup, hour_of_day_rollup, multi_dimension_rollup
 from cardflow.operators.staging import staged_transactions
-from cardflow.operators.transactions import distinct_transactions
-from cardflow.plans.archive import read_staging, stage_archive
+from cardflow.operators.transactions import distinct_messages, distinct_transactions
+from cardflow.plans.archive import read_staging, stage_archive, stage_archive_folder
 from cardflow.plans.tables import archive_lines, messages
 from cardflow.schemas import DIMENSIONS, RUN_COLUMNS, VIEW_SCHEMA
 from cardflow.session import run_dir
+from cardflow.sinks.archive import write_archive
 from cardflow.sources.archive import select_archive_files
 
 # Run time of a published batch view when the caller names none.
@@ -195,3 +196,16 @@ def batch_speed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
         (F.col("batch_count") - F.col("speed_count")).alias("count_diff"),
         (F.coalesce("batch_sum", zero) - F.coalesce("speed_sum", zero)).cast("decimal(29,2)").alias("sum_diff"),
     )
+
+
+def ingest_to_batch_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch layer from end to end: archive the topic as text files, stage these, and total them by hour of day.
+
+    Only the files are staged, so the totals also show that the archive holds every
+    message, payloads with line breaks included.
+    """
+    work = run_dir(spark, "ingest")
+    payload, day = F.coalesce("value", F.lit("")).alias("line"), F.date_format("timestamp", "yy-MM-dd").alias("day")
+    write_archive(distinct_messages(messages(spark, tables_dir)).select("topic", day, payload), f"{work}/archive", mode="overwrite")
+    stage_archive_folder(spark, f"{work}/archive", f"{work}/staged", marked=True)
+    return multi_dimension_rollup(read_staging(spark, f"{work}/staged"), ["hour"])

@@ -176,9 +176,8 @@ def hourly_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = hourly_counts(_decodable(spark, tables_dir, ["timestamp", *DIMENSIONS]))
     counts = write_table(counts, f"{run_dir(spark, 'hourly-volume')}/counts")
     hours = counts.agg(F.min("hour_start").alias("first"), F.max("hour_start").alias("last")).first()
-    if hours.first is None:
-        return beside_usual(counts, dt.datetime.min, dt.datetime.min)
-    return beside_usual(counts, hours["first"] + dt.timedelta(days=USUAL_DAYS), hours["last"])
+    first = hours["first"] or dt.datetime(1970, 1, 1)
+    return beside_usual(counts, first + dt.timedelta(days=USUAL_DAYS), hours["last"] or first)
 
 
 def merchant_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:

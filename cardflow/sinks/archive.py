@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.sinks.keyed import KeyedTable
+
 # Lines end in '\n' only, so a payload's own '\r' survives a round trip.
 LINE_SEPARATOR = "\n"
 _MARK = "\x1e"
@@ -70,6 +72,24 @@ def compact_archive(spark: SparkSession, root: str, out_root: str) -> None:
     rows.write.mode("overwrite").option("lineSep", LINE_SEPARATOR).option("maxRecordsPerFile", 0).partitionBy("topic", "day").text(out_root)
 
 
+def replace_archive(lines: DataFrame, root: str, version: int) -> None:
+    """Write a whole new archive (topic, day, line, added) next to the older ones below root.
+
+    Readers change over to it once all its files are complete.
+    """
+    table = KeyedTable(root, key=[])
+    marked = lines.select(one_line(F.col("line")).alias("value"), "topic", "day", "added")
+    marked.write.mode("overwrite").option("lineSep", LINE_SEPARATOR).partitionBy("topic", "day", "added").text(table.version_path(version))
+
+
+def read_replaced_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the newest complete archive written by `replace_archive`."""
+    table = KeyedTable(root, key=[])
+    path = table.version_path(table.committed_versions(spark)[-1])
+    rows = spark.read.schema("value string, topic string, day string, added boolean").option("lineSep", LINE_SEPARATOR).text(path)
+    return rows.select("topic", "day", original_payload(F.col("value")).alias("line"), "added")
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.session import run_dir
+from cardflow.sinks.files import write_table
+
 UNFINISHED_SUFFIX = ".tmp"
 
 ARCHIVE_LINE_SCHEMA = T.StructType(
@@ -33,6 +36,11 @@ def path_segment(file_path: Column, index: int) -> Column:
     return F.split_part(file_path, F.lit("/"), F.lit(index))
 
 
+def folder_value(segment: Column) -> Column:
+    """What a folder stands for: its name, or the value of a folder named `column=value`."""
+    return F.regexp_replace(segment, "^[A-Za-z_]+=", "")
+
+
 def folder_of(file_path: Column) -> Column:
     """The path up to, not including, its last '/'."""
     return F.regexp_extract(file_path, r"^(.*)/[^/]*$", 1)
@@ -102,7 +110,8 @@ def read_archive_tree(spark: SparkSession, root: str, path_glob: str | None = No
 
     Large files are read in blocks by several tasks. A line's number is its place
     in its block plus the lines of the file's blocks before, which a table with
-    one row per block tells; the lines themselves are not shuffled.
+    one row per block tells. That table is written first: knowing its size, Spark
+    sends it to all tasks unless it is very large, and leaves the lines where they are.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -121,6 +130,7 @@ def read_archive_tree(spark: SparkSession, root: str, path_glob: str | None = No
     blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).drop("size")
+    blocks = write_table(blocks, f"{run_dir(spark, 'archive-blocks')}/blocks")
     # Spark gives paths as encoded URIs; what follows the root's own path is the file's.
     start = len(fs.makeQualified(path).toUri().getRawPath().rstrip("/")) + 2
     encoded = F.substring(F.regexp_replace("file", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), start, 1 << 30)

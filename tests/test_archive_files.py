@@ -121,3 +121,9 @@ def test_keyed_table_skips_uncommitted_versions(spark, scratch):
     pq.write_table(pa.table({"k": ["a"], "v": ["in flight"]}), f"{scratch}/store/version=1/part-0.parquet")
     assert table.committed_versions(spark) == [0]
     assert {r.k: r.v for r in table.read(spark, ["k", "v"]).collect()} == {"a": "kept"}
+
+
+def test_lines_of_a_folder_are_numbered_where_they_are_read(spark, scratch):
+    spark.range(1000).selectExpr("cast(id as string)").repartition(3).write.text(f"{scratch}/t/d")
+    plan = read_archive_tree(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
