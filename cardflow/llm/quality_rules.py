@@ -63,7 +63,7 @@ def text_measures(docs: DataFrame, text_col: str = "text", window: int = 5) -> D
         "n_stop_words": F.size(F.array_intersect(F.split(F.lower("_text"), WHITE_SPACE), F.array(*map(F.lit, STOP_WORDS)))),
         "n_repeat_words": covered,
     }
-    return split.select(*docs.columns, *[c.cast("long").alias(name) for name, c in measures.items()])
+    return split.select(*[docs[c] for c in docs.columns if c not in measures], *[c.cast("long").alias(name) for name, c in measures.items()])
 
 
 def passes(rules: list[tuple[str, str, float | None, float | None]]) -> Column:
@@ -77,7 +77,11 @@ def passes(rules: list[tuple[str, str, float | None, float | None]]) -> Column:
 
 
 def judged(docs: DataFrame, text_col: str = "text", rules=RULES) -> DataFrame:
-    """`docs` with its measures, base_failed (too short, or over 20 % repeated words) and kept."""
+    """`docs` with its measures, base_failed (too short, or over 20 % repeated words) and kept.
+
+    Null texts have no words. Repeated rows are judged one by one, and columns of `docs`
+    that are named like a measure are replaced.
+    """
     measured = text_measures(docs, text_col)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & passes(rules))

@@ -51,7 +51,8 @@ def without_boilerplate(
     A document of nothing but such lines keeps them all.
 
     Null texts stay null, blank lines stay where they are. Rows that share an id
-    lose the same line numbers if their texts are equal; a null id is an id.
+    lose the same line numbers if their texts are equal; a null id is an id. A column
+    n_lines_dropped that `docs` has already is replaced.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "templates")
@@ -77,14 +78,14 @@ def without_boilerplate(
     spread = fitting.join(settings, "row").select("whole", "setting").distinct().join(templates, "whole")
     spread = spread.select("template", "setting").distinct().groupBy("template").count().where(F.col("count") >= min_documents)
     recurring = write_table(templates.join(spread, "template").select("whole").distinct(), f"{folder}/recurring")
-    dropped = fitting.join(recurring, "whole").groupBy("row").agg(F.collect_set("line").alias("_dropped"))
+    dropped = fitting.join(recurring, "whole").groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_dropped"))
 
-    joined = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(dropped, F.col("_row") == F.col("row"), "left")
+    joined = docs.withColumn("_row", F.xxhash64(id_col, text_col)).join(dropped, "_row", "left")
     kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     joined = joined.withColumn("_kept", F.when(F.col("_dropped").isNotNull(), kept))
     changed = F.coalesce(F.col("_kept").rlike("[^ \\t-\\r]"), F.lit(False))
     return joined.select(
-        *[F.when(changed, F.col("_kept")).otherwise(docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns],
+        *[F.when(changed, F.col("_kept")).otherwise(docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns if c != "n_lines_dropped"],
         F.when(changed, F.size("_dropped")).otherwise(0).alias("n_lines_dropped"),
     )
 

@@ -2,6 +2,11 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a table that is written before
 the next one reads it. All but the last return the columns of `docs`.
+
+Documents with null or empty texts pass through like others, each stage seeing them as
+texts without words; the near-duplicate stage leaves them alone. Rows that are repeated
+whole stay until that stage keeps one of them. Columns besides doc_id and text are
+carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -42,9 +47,18 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    return _keep(docs, groups.where("doc_id <=> component_id"))
+    """Keep one document of each group of similar ones: the one with the smallest id.
+
+    Of rows with one id and one text, one stays; with different texts, each is judged by its own.
+    """
+    folder = run_dir(spark, "near-duplicates")
+    groups = write_table(near_duplicates(docs), f"{folder}/groups")
+    kept = _keep(docs, groups.where("doc_id <=> component_id"))
+    repeated = groups.groupBy(F.col("doc_id").alias("_repeated_id")).agg(F.count("*").alias("_n")).where("_n > 1")
+    repeated = write_table(repeated.select("_repeated_id"), f"{folder}/repeated")
+    same = docs["doc_id"].eqNullSafe(F.col("_repeated_id"))
+    once = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
