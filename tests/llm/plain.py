@@ -52,3 +52,22 @@ def without_repeats(rows, window=20):
             seen.add(run)
         out[name] = (len(words), sum(gone), " ".join(w for w, g in zip(words, gone, strict=True) if not g))
     return out
+
+
+def secrets(text):
+    """(start, rank of the kind, end, kind) of the secrets that fixed patterns give, found run by run."""
+    out = []
+    for rank, kind, opening, allowed, least in [(1, "access", "AKIA", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 18), (2, "hex", "", "0123456789abcdef", 16)]:
+        at = 0
+        while at < len(text):
+            end = at + len(opening)
+            if text.startswith(opening, at):
+                while end < len(text) and text[end] in allowed:
+                    end += 1
+            else:
+                end = at
+            if end - at >= least:
+                out.append((at, rank, end, kind))
+            at = max(end, at + 1) if end - at > len(opening) else at + 1
+    pattern = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    return out + [(m.start(), 0, m.end(), "assign") for m in re.finditer(pattern, text, re.I | re.A) if len(m[2]) >= 12]
