@@ -21,6 +21,10 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB query for one job."""
+    return with_shared_steps((SQL_DIR / f"{name}.sql").read_text())
+
+
+def with_shared_steps(body: str) -> str:
+    """A query that builds on the shared steps, made complete."""
     shared = (SQL_DIR / f"{SHARED}.sql").read_text()
-    body = (SQL_DIR / f"{name}.sql").read_text()
     return f"WITH\n{shared}\n{body}"

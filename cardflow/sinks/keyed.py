@@ -141,10 +141,10 @@ class KeyedTable:
         )
         self._made[SNAPSHOT_COLUMN].add(top)
         if snapshots:
-            self._remove_folded(spark, max(snapshots))
+            self.remove_folded(spark, max(snapshots))
         return top
 
-    def _remove_folded(self, spark: SparkSession, snapshot: int) -> None:
+    def remove_folded(self, spark: SparkSession, snapshot: int) -> None:
         """Remove what this object wrote up to a snapshot that a newer one has replaced."""
         jvm = spark.sparkContext._jvm
         fs = jvm.org.apache.hadoop.fs.Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
