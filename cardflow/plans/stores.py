@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.functions.keys import card_token, message_position, uniform_draw
+from cardflow.functions.keys import card_digits, card_token, message_position, uniform_draw
 from cardflow.functions.timeparts import format_wire_date_12h, format_wire_date_24h
 from cardflow.operators.details import merge_details, replay_conflicts
+from cardflow.operators.erasure import details_of_cards, lines_of_cards, renumbered
 from cardflow.operators.history import versions
 from cardflow.operators.transactions import transaction_details, transactions
 from cardflow.operators.weights import assign_labels
-from cardflow.plans.tables import detail_store, messages, weights
+from cardflow.plans.tables import archive_lines, detail_store, messages, weights
 from cardflow.schemas import DETAIL_COLUMNS
 from cardflow.session import run_dir
 from cardflow.sinks.external import OverlaidStore, sync_details
 from cardflow.sinks.files import write_table
+from cardflow.sinks.parted import PartedTable
 
 
 def format_wire_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +78,30 @@ def detail_card_tokens(spark: SparkSession, tables_dir: str, secret: str = "exam
     return write_table(merged.select(*columns), f"{run_dir(spark, 'card-tokens')}/details")
 
 
+def erase_cards(spark: SparkSession, archive: PartedTable, details: PartedTable, cards: DataFrame) -> None:
+    """Erase the transactions of some cards (column `card`, digits only) from an archive and a detail store.
+
+    Doing it again changes nothing, so a run that failed half-way is simply repeated.
+    """
+    archive.erase(spark, lambda lines: lines_of_cards(lines, cards), ["file_path", "line_no", "line"], renumbered)
+    details.erase(spark, lambda rows: details_of_cards(rows, cards), ["id", "card_number"])
+
+
+def card_erasure(spark: SparkSession, tables_dir: str, cards: DataFrame | None = None, parts: int = 64) -> DataFrame:
+    """The text archive after the transactions of some cards were erased from it and from the detail store.
+
+    Without `cards`, those of the detail store that end in 7 are erased.
+    """
+    base, stored = run_dir(spark, "card-erasure"), detail_store(spark, tables_dir)
+    if cards is None:
+        cards = stored.select(card_digits(F.col("card_number")).alias("card")).where(F.col("card").endswith("7")).distinct()
+    archive, details = PartedTable(f"{base}/archive", "file_path", parts), PartedTable(f"{base}/details", "id", parts)
+    archive.write(archive_lines(spark, tables_dir))
+    details.write(stored)
+    erase_cards(spark, archive, details, cards)
+    return archive.read(spark).select("file_path", "line_no", "line")
+
+
 def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each transaction with the time span in which it was current."""
     return versions(transactions(messages(spark, tables_dir)))
