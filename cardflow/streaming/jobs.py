@@ -131,7 +131,8 @@ def start_detail_stream(
     details, rejects = detail_table(store_root), rejects_table(store_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
+        # A large message file is read by one task; what follows is spread over all.
+        decoded = decode_messages(batch.repartition(*MESSAGE_KEY)).persist()
         try:
             bad = decoded.where(~F.col("decodable")).select(
                 *MESSAGE_KEY, "timestamp", "value", reject_reason(F.col("value")).alias("reason")

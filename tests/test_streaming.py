@@ -154,3 +154,24 @@ def test_a_message_table_may_be_a_folder(spark, scratch, data_dir):
     table.repartition(4).write.parquet(f"{scratch}/tables/tx_messages.parquet")
     expected = table.select("topic", "partition", "offset").distinct().count()
     assert topic_stream_read(spark, f"{scratch}/tables").count() == expected == topic_stream_read(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_a_single_large_file_is_decoded_by_many_tasks(spark, data_dir, scratch, monkeypatch):
+    from cardflow.plans.streams import message_stream
+    from cardflow.streaming import jobs
+
+    parts, decode = [], jobs.decode_messages
+
+    def counted(batch):
+        parts.append(batch.rdd.getNumPartitions())
+        return decode(batch)
+
+    monkeypatch.setattr(jobs, "decode_messages", counted)
+    joins_small_parts = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joins_small_parts, "false")  # the file here is small
+    try:
+        stream = message_stream(spark, f"{data_dir}/sf0.001")
+        jobs.start_detail_stream(stream, f"{scratch}/store", f"{scratch}/checkpoint", jobs.Trigger(available_now=True)).awaitTermination()
+    finally:
+        spark.conf.set(joins_small_parts, "true")
+    assert parts and min(parts) > 1
