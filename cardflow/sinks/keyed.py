@@ -7,7 +7,7 @@ the row with the greatest ranking tuple, which by default is the version
 itself (last write wins); a table can rank by data columns instead, so the
 result does not depend on the order writes arrive in.
 
-Reading groups the versions by key, one shuffle with partial aggregation.
+Reading groups the versions by key in one shuffle; a table that is all folded needs none.
 `compact` folds everything up to a version into a `snapshot=<n>` folder; reads
 then start from the newest snapshot and add only the versions after it, so the
 read cost follows the data written since the last compaction, not the whole
@@ -77,10 +77,11 @@ class KeyedTable:
         listing = self._listing(spark)
         return sorted(listing[0]) if listing else []
 
-    def _current_rows(self, spark: SparkSession) -> DataFrame | None:
+    def _current_rows(self, spark: SparkSession) -> tuple[DataFrame | None, bool]:
+        """Rows of the newest snapshot and the versions after it, and whether they are one per key already."""
         listing = self._listing(spark)
         if listing is None:
-            return None
+            return None, False
         versions, snapshots = listing
         base = max(snapshots) if snapshots else None
         parts = []
@@ -97,19 +98,19 @@ class KeyedTable:
                 .parquet(*[self.version_path(v) for v in sorted(newer)])
             )
         if not parts:
-            return None
+            return None, False
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part.select(*rows.columns))
-        return rows
+        return rows, not newer
 
     def read(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame | None:
         """The current table: one row per key, the winning version of each."""
-        rows = self._current_rows(spark)
+        rows, folded = self._current_rows(spark)
         if rows is None:
             return None
         cols = [c for c in (columns or rows.columns) if c != VERSION_COLUMN]
-        return self._resolve(rows, cols).select(*cols)
+        return rows.select(*cols) if folded else self._resolve(rows, cols).select(*cols)
 
     def _resolve(self, rows: DataFrame, cols: Sequence[str]) -> DataFrame:
         values = [c for c in cols if c not in self.key]
@@ -118,7 +119,8 @@ class KeyedTable:
             return rows.groupBy(*self.key).agg(*sums)
         order = F.struct(*[F.col(c) for c in [*self.rank, VERSION_COLUMN]])
         winner = F.max_by(F.struct(*[F.col(c) for c in values]), order)
-        out = rows.groupBy(*self.key).agg(winner.alias("_w"))
+        # A version has a key once, so grouping before the shuffle would only sort the rows once more.
+        out = rows.repartition(*self.key).groupBy(*self.key).agg(winner.alias("_w"))
         return out.select(*self.key, *[F.col(f"_w.{c}").alias(c) for c in values])
 
     def compact(self, spark: SparkSession) -> int | None:
@@ -128,7 +130,7 @@ class KeyedTable:
         snapshot on the same terms. Rewriting the same snapshot replaces it.
         """
         listing = self._listing(spark)
-        rows = self._current_rows(spark)
+        rows, _ = self._current_rows(spark)
         if listing is None or rows is None:
             return None
         versions, snapshots = listing

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from cardflow.sinks.keyed import KeyedTable
 from cardflow.functions.keys import card_token
 from cardflow.operators.history import versions
 from cardflow.operators.merchants import with_known_merchant
@@ -105,3 +106,16 @@ def test_attempts_reach_over_the_hour(spark):
     rows = spark.createDataFrame([("c", minutes(m), Decimal("1.00"), m) for m in at], "card string, timestamp timestamp, amount decimal(18,2), m double")
     got = {r.m: r.attempts for r in trailing(rows, {"attempts": F.count("*")}, 600).collect()}
     assert got == {m: sum(m - 10 < other <= m for other in at) for m in at}
+
+
+def test_a_folded_table_is_read_without_grouping_it_again(spark, tmp_path):
+    table = KeyedTable(str(tmp_path / "table"), key=["id"], rank=["at"])
+    for version, rows in enumerate([[(1, 5, "a"), (2, 1, "b"), (None, 1, "c")], [(1, 4, "late"), (2, 2, "d"), (None, 2, "e")]]):
+        table.write(spark.createDataFrame(rows, "id int, at int, text string"), version)
+    before = {tuple(r) for r in table.read(spark).collect()}
+    table.compact(spark)
+    after = table.read(spark)
+    assert "Exchange" not in after._jdf.queryExecution().executedPlan().toString()
+    assert sorted(after.collect(), key=str) == sorted(before, key=str) and before == {(1, 5, "a"), (2, 2, "d"), (None, 2, "e")}
+    table.write(spark.createDataFrame([(2, 1, "late"), (3, 1, "f")], "id int, at int, text string"), 2)
+    assert {tuple(r) for r in table.read(spark).collect()} == before | {(3, 1, "f")}
