@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.functions.payload import decode_payload, reject_reason
+from cardflow.functions.payload import decode_payload, is_object_text, reject_reason
 from cardflow.operators.transactions import decode_messages
 from cardflow.schemas import WIRE_FIELDS
 
@@ -156,3 +156,32 @@ def test_unquoted_values_in_text_fields(spark, sent, kept):
     """Whole numbers keep their digits; fractions are kept as doubles, in their shortest form."""
     rows = spark.createDataFrame([(f'{{"transactionId":{sent}}}',)], "value string")
     assert decode_messages(rows).first().transaction_id == kept
+
+
+def test_object_text(spark):
+    # Made-up payloads, some of them broken on purpose.
+    cases = {
+        '{"a":1}': True,
+        ' \t\r\n{"a":\n1}\n ': True,
+        '{"a":"é😀"}': True,
+        '{"a":{"b":1}}': True,
+        '{"a":"}"}': True,
+        '{"a":1} {"b":2}': False,
+        '{"a":1}}': False,
+        '{"a":1} x': False,
+        '{"a":1}\x0b': False,
+        "\u00a0{}": False,
+        "}{": False,
+        "{": False,
+        "": False,
+        None: False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "value string")
+    assert {r.value: r.ok for r in df.select("value", is_object_text(F.col("value")).alias("ok")).collect()} == cases
+
+
+def test_flat_payloads_are_told_by_one_pattern(spark):
+    """Trimming and searching for brackets cost more than reading the JSON; flat payloads need neither."""
+    df = spark.createDataFrame([("{}",)], "value string").select(is_object_text(F.col("value")))
+    plan = df._jdf.queryExecution().optimizedPlan().expressions().toString()
+    assert plan.index("RLIKE") < plan.index("trim(")
