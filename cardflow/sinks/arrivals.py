Alert stream: decode messages as they are kept, and keep no payloads

Symptom: card_velocity_alerts goes over each micro-batch several times: once to see whether it is empty, then to keep its payloads, to decode them into a second kept table, and twice to find the times of arrival.
Evidence: 10 scans of kept tables and 11 shuffles for one micro-batch of 1.5 million messages, which read 1,566,308 rows.
Fix: messages are decoded before they are kept, so one narrow table serves all steps; times of arrival are collected once, and they also tell an empty micro-batch. All streams that drop repeated messages save the first look at their source.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1753 -> 1123 s, shuffle 2.15 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 3.74 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9188 -> 5316 s, shuffle 25.13 -> 21.51 GB, spill 0.00 -> 0.00 GB, read 104.89 -> 31.58 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1404 -> 1081 s, shuffle 2.15 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 3.74 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -27,9 +27,14 @@ def slot_of(timestamp: Column) -> Column:
     return F.substring(F.date_format(timestamp, "yyyy-MM-dd HH:mm"), 1, _SLOT_LENGTH)
 
 
-def slots_in(rows: DataFrame, around: int = 0) -> list[str]:
-    """The slots of the rows' timestamps, with `around` more on both sides of each."""
-    found = [dt.datetime.strptime(f"{r.slot}0", "%Y-%m-%d %H:%M") for r in rows.select(slot_of(F.col("timestamp")).alias("slot")).distinct().collect()]
+def slots_in(rows: DataFrame) -> list[str]:
+    """The slots of the rows' timestamps."""
+    return sorted(r.slot for r in rows.select(slot_of(F.col("timestamp")).alias("slot")).distinct().collect())
+
+
+def slots_near(slots: Iterable[str], around: int) -> list[str]:
+    """These slots, with `around` more on both sides of each."""
+    found = [dt.datetime.strptime(f"{slot}0", "%Y-%m-%d %H:%M") for slot in slots]
     near = {t + i * SLOT for t in found for i in range(-around, around + 1)}
     return sorted(t.strftime("%Y-%m-%d %H:%M")[:_SLOT_LENGTH] for t in near)
 

@@ -65,17 +65,25 @@ def _each_nonempty_batch(handle: Callable[[DataFrame, int], None]):
     return run
 
 
-def each_new_message(store_root: str, handle: Callable[[DataFrame, int], None]):
+def each_new_message(
+    store_root: str,
+    handle: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+):
     """foreachBatch body that hands on the messages no earlier batch held, each once.
 
     A replayed batch ignores its own positions, so it hands on the same messages.
+    The batch is kept while it is handled, as `prepare` returns it: with every row, its
+    position and timestamp, and otherwise only what `handle` needs. Empty batches are skipped.
     """
     positions = ArrivalLog(f"{store_root}/positions")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        new = captured = batch.dropDuplicates(MESSAGE_KEY).persist()
+        new = captured = prepare(batch.dropDuplicates(MESSAGE_KEY)).persist()
         try:
             slots = slots_in(captured)
+            if not slots:
+                return
             known = positions.read(batch.sparkSession, slots, before=batch_id)
             if known is not None:
                 new = captured.join(known, [*MESSAGE_KEY, "timestamp"], "left_anti").persist()
@@ -85,7 +93,7 @@ def each_new_message(store_root: str, handle: Callable[[DataFrame, int], None]):
             new.unpersist()
             captured.unpersist()
 
-    return _each_nonempty_batch(run)
+    return run
 
 
 def _no_transactions(spark: SparkSession) -> DataFrame:

@@ -18,7 +18,7 @@ from cardflow.functions.keys import card_digits
 from cardflow.operators.transactions import decode_messages
 from cardflow.operators.velocity import trailing
 from cardflow.schemas import MESSAGE_KEY
-from cardflow.sinks.arrivals import SLOT, ArrivalLog, slots_in
+from cardflow.sinks.arrivals import SLOT, ArrivalLog, slots_in, slots_near
 from cardflow.sinks.keyed import KeyedTable
 from cardflow.streaming.jobs import Trigger, each_new_message, maybe_compact
 
@@ -31,9 +31,8 @@ def alert_table(store_root: str) -> KeyedTable:
 
 
 def card_attempts(messages: DataFrame) -> DataFrame:
-    """Decodable messages with a card: position, arrival time, card and amount."""
-    decoded = decode_messages(messages).where("decodable").withColumn("card", card_digits(F.col("card_number")))
-    return decoded.where("card is not null").select(*MESSAGE_KEY, "timestamp", "card", "amount")
+    """Position, arrival time, card and amount of every message; the card is null without digits or if undecodable."""
+    return decode_messages(messages).select(*MESSAGE_KEY, "timestamp", card_digits(F.col("card_number")).alias("card"), "amount")
 
 
 def start_velocity_stream(
@@ -50,22 +49,22 @@ def start_velocity_stream(
     around = math.ceil(span_seconds / SLOT.total_seconds())
 
     def handle(new: DataFrame, batch_id: int) -> None:
-        attempts = card_attempts(new).persist()
-        try:
-            earlier = log.read(new.sparkSession, slots_in(attempts, around), before=batch_id)
-            rows = attempts.withColumn("is_new", F.lit(1))
-            if earlier is not None:
-                same_cards = earlier.join(attempts.select("card").distinct(), "card", "left_semi")
-                rows = rows.unionByName(same_cards.withColumn("is_new", F.lit(0)))
-            measures = {"attempts": F.count(F.lit(1)), "attempted_amount": F.sum("amount"), "changed": F.max("is_new")}
-            counted = trailing(rows, measures, span_seconds).where(F.col("changed") == 1)
-            alerts.write(counted.where(F.col("attempts") >= least_attempts).select(*ALERT_COLUMNS), batch_id)
-            log.write(attempts, batch_id, slots_in(attempts))
-            maybe_compact(alerts, new, batch_id, compact_every)
-        finally:
-            attempts.unpersist()
-
-    writer = messages.writeStream.foreachBatch(each_new_message(store_root, handle)).option("checkpointLocation", checkpoint)
+        attempts = new.where("card is not null")
+        slots = slots_in(attempts)
+        earlier = log.read(new.sparkSession, slots_near(slots, around), before=batch_id)
+        rows = attempts.withColumn("is_new", F.lit(1))
+        if earlier is not None:
+            same_cards = earlier.join(attempts.select("card").distinct(), "card", "left_semi")
+            rows = rows.unionByName(same_cards.withColumn("is_new", F.lit(0)))
+        measures = {"attempts": F.count(F.lit(1)), "attempted_amount": F.sum("amount"), "changed": F.max("is_new")}
+        counted = trailing(rows, measures, span_seconds).where(F.col("changed") == 1)
+        alerts.write(counted.where(F.col("attempts") >= least_attempts).select(*ALERT_COLUMNS), batch_id)
+        log.write(attempts, batch_id, slots)
+        maybe_compact(alerts, new, batch_id, compact_every)
+
+    # Messages are decoded as they are kept, so payloads are neither kept nor read again.
+    each = each_new_message(store_root, handle, prepare=card_attempts)
+    writer = messages.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return trigger.apply(writer).start()
 
 

@@ -9,8 +9,8 @@ from cardflow.schemas import MESSAGE_SCHEMA
 from cardflow.sinks.arrivals import ArrivalLog, slots_in
 from cardflow.sinks.keyed import KeyedTable
 from cardflow.sources.messages import stream_messages
-from cardflow.streaming.jobs import Trigger, read_archive_stream_output, read_rollups, start_archive_stream, start_rollup_stream
-from cardflow.streaming.velocity import read_alerts, start_velocity_stream
+from cardflow.streaming.jobs import Trigger, each_new_message, read_archive_stream_output, read_rollups, start_archive_stream, start_rollup_stream
+from cardflow.streaming.velocity import card_attempts, read_alerts, start_velocity_stream
 
 T0 = dt.datetime(2026, 3, 15, 23, 55)
 
@@ -41,6 +41,22 @@ def test_late_messages_change_alerts(spark, scratch):
     assert got == {2: ("40001", 3, Decimal("4.50")), 4: ("40001", 3, Decimal("3.00")), 7: ("40001", 3, Decimal("3.00"))}
 
 
+def test_a_micro_batch_is_kept_without_payloads(spark, scratch):
+    rows = [message(1, 0), message(1, 0), message(2, 1, "none"), message(3, 2, value="{broken"), (*message(4, 3)[:4], None)]
+    batch = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    seen = []
+
+    def handle(new, batch_id):
+        seen.append((batch_id, new.columns, sorted((r.offset, r.card) for r in new.collect())))
+
+    run = each_new_message(scratch, handle, prepare=card_attempts)
+    run(batch.limit(0), 0)  # nothing to handle
+    run(batch, 1)
+    run(batch, 2)  # copies only
+    columns = ["topic", "partition", "offset", "timestamp", "card", "amount"]
+    assert seen == [(1, columns, [(1, "40001"), (2, None), (3, None), (4, None)]), (2, columns, [])]
+
+
 def test_no_alerts_before_the_first_message(spark, scratch):
     assert read_alerts(spark, scratch).count() == 0
 
