Detail stream: keep payloads of rejected messages only

Symptom: detail_store_compaction keeps every decoded message of a micro-batch with its payload, and goes over them twice.
Evidence: on 1.5 million messages, 960 MB of kept and stored data are read; payloads are most of it, but only the rejects table needs them, for messages that don't decode.
Fix: the payload of a decodable message is dropped before the micro-batch is kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1788 -> 1754 s, shuffle 8.10 -> 8.09 GB, spill 0.00 -> 0.00 GB, read 15.89 -> 9.13 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 9402 -> 6833 s, shuffle 49.44 -> 49.37 GB, spill 0.00 -> 0.00 GB, read 94.21 -> 52.92 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2199 -> 1676 s, shuffle 8.12 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 15.90 -> 9.13 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -140,7 +140,9 @@ def start_detail_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A large message file is read by one task; what follows is spread over all.
-        decoded = decode_messages(batch.repartition(*MESSAGE_KEY)).persist()
+        decoded = decode_messages(batch.repartition(*MESSAGE_KEY))
+        # Only rejects need their payload again, so no other is kept.
+        decoded = decoded.withColumn("value", F.when(~F.col("decodable"), F.col("value"))).persist()
         try:
             bad = decoded.where(~F.col("decodable")).select(
                 *MESSAGE_KEY, "timestamp", "value", reject_reason(F.col("value")).alias("reason")

@@ -175,3 +175,20 @@ def test_a_single_large_file_is_decoded_by_many_tasks(spark, data_dir, scratch,
     finally:
         spark.conf.set(joins_small_parts, "true")
     assert parts and min(parts) > 1
+
+
+def test_details_keep_only_payloads_of_rejects(spark, scratch, monkeypatch):
+    from cardflow.streaming import jobs
+
+    kept, enrich = [], jobs.enrich_decoded
+
+    def seen(decoded):
+        kept.extend(r.value for r in decoded.collect() if r.value is not None)
+        return enrich(decoded)
+
+    monkeypatch.setattr(jobs, "enrich_decoded", seen)
+    messages(spark).coalesce(1).write.parquet(f"{scratch}/source")
+    run(start_detail_stream(stream_messages(spark, f"{scratch}/source"), f"{scratch}/store", f"{scratch}/ckpt", BOUNDED))
+    rejects = jobs.rejects_table(f"{scratch}/store").read(spark).collect()
+    assert kept == [r.value for r in rejects] == ["not json"]
+    assert [r.reason for r in rejects] == ["malformed"]
